@@ -1,13 +1,14 @@
 """Session helpers: a tuned SparkSession and the shared work folder.
 
 Jobs that write tables (indexes, models, stream sinks) place them under the
-cluster's shared checkpoint folder, ``spark.checkpoint.dir``.  The library never
-invents a machine-local folder: if the setting is missing it raises, and the
-caller (a test, a notebook) sets one.
+cluster's shared checkpoint folder, ``spark.checkpoint.dir``.  On a cluster
+the setting is required; only a local-mode session falls back to a scratch
+folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,16 +43,24 @@ def build_session(master: str | None = None, app_name: str = "sentimill",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, from ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session, from ``spark.checkpoint.dir``.
+
+    A local-mode session (one machine, so nothing needs sharing) without the
+    setting gets a fresh scratch folder; a cluster session without it is an
+    error, since a machine-local folder would not survive losing executors.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
