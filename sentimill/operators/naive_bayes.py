@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,38 +39,42 @@ class NaiveBayesModel:
                                read_options(spark, folder))
 
 
-def class_table(spark: SparkSession, classes=CLASSES) -> DataFrame:
-    schema = T.StructType([T.StructField("label", T.IntegerType(), False)])
-    return spark.createDataFrame([(int(c),) for c in classes], schema)
-
+def wide_counts(tokens: DataFrame, classes=CLASSES) -> DataFrame:
+    """(term, n_<class>...): one aggregate by term with a conditional count
+    per class.  Vocabulary-sized, and the only pass over the tokens that
+    training needs: vocabulary size and token totals derive from it."""
+    aggs = [F.count_if(F.col("label") == c).alias(f"n_{c}") for c in classes]
+    return tokens.groupBy("term").agg(*aggs)
 
-def word_counts(tokens: DataFrame, classes=CLASSES) -> DataFrame:
-    """(term, label, n) with zeros for every vocabulary term and class.
 
-    One aggregate by term with a conditional count per class, then unpivot:
-    no join with a class list and no cross product.
-    """
-    aggs = [F.count_if(F.col("label") == c).alias(f"n_{c}") for c in classes]
-    wide = tokens.groupBy("term").agg(*aggs)
+def unpivot_counts(wide: DataFrame, classes=CLASSES) -> DataFrame:
+    """(term, label, n) with zeros for every vocabulary term and class; no
+    join with a class list and no cross product."""
     return wide.unpivot("term", [f"n_{c}" for c in classes], "class_col", "n") \
         .select("term", F.substring("class_col", 3, 10).cast("int").alias("label"),
                 F.col("n").cast("bigint").alias("n"))
 
 
-def class_statistics(docs: DataFrame, tokens: DataFrame, vocab_size: int,
-                     classes=CLASSES) -> DataFrame:
+def word_counts(tokens: DataFrame, classes=CLASSES) -> DataFrame:
+    """(term, label, n) with zeros for every vocabulary term and class."""
+    return unpivot_counts(wide_counts(tokens, classes), classes)
+
+
+def class_statistics(docs: DataFrame, wide: DataFrame, classes=CLASSES) -> DataFrame:
     """(label, n_docs, n_tokens, total_docs, vocab_size, prior) per class.
 
-    The result has one row per class, so it is gathered and rebuilt as a
-    small local table that later joins broadcast for free.
+    Token totals and vocabulary size come from the per-term counts; document
+    counts from one aggregate over the documents.  The result has one row per
+    class, so it is gathered and rebuilt as a small local table that later
+    joins broadcast for free.
     """
     spark = docs.sparkSession
+    totals = wide.agg(F.count(F.lit(1)).alias("v"),
+                      *[F.sum(f"n_{c}").alias(f"t_{c}") for c in classes]).first()
     n_docs = {r["label"]: r["n"] for r in
               docs.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_tok = {r["label"]: r["n"] for r in
-             tokens.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(n_docs.get(c, 0) for c in classes)
-    rows = [(int(c), int(n_docs.get(c, 0)), int(n_tok.get(c, 0)), int(total), int(vocab_size),
+    rows = [(int(c), int(n_docs.get(c, 0)), int(totals[f"t_{c}"] or 0), int(total), int(totals["v"]),
              (n_docs.get(c, 0) / total) if total else None) for c in classes]
     return spark.createDataFrame(rows, CLASS_STATS_SCHEMA)
 
@@ -93,12 +98,18 @@ def likelihoods(counts: DataFrame, stats: DataFrame, alpha: float = 1.0) -> Data
 
 def train_from_tokens(docs: DataFrame, tokens: DataFrame, classes=CLASSES, alpha: float = 1.0,
                       options: dict | None = None) -> NaiveBayesModel:
-    counts = word_counts(tokens, classes)
-    vocab = tokens.select("term").distinct().count()
-    stats = class_statistics(docs, tokens, vocab, classes)
+    """Model from documents and their tokens.
+
+    The per-term counts are kept (memory, spilling to disk) because the
+    statistics and the likelihoods both read them; the tokens themselves are
+    produced once.
+    """
+    wide = wide_counts(tokens, classes).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = class_statistics(docs, wide, classes)
+    vocab = stats.first()["vocab_size"]
     opts = {"kind": "naive_bayes", "alpha": alpha, "classes": list(classes), "vocab_size": vocab}
     opts.update(options or {})
-    return NaiveBayesModel(likelihoods(counts, stats, alpha), stats, opts)
+    return NaiveBayesModel(likelihoods(unpivot_counts(wide, classes), stats, alpha), stats, opts)
 
 
 def train(tweets: DataFrame, stop_terms: DataFrame, lowercase: bool = True,

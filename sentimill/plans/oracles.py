@@ -13,6 +13,7 @@ documents and their token streams.
 from __future__ import annotations
 
 from ..functions.text import BOUNDARY_PATTERN, MENTION_PATTERN, URL_PATTERN
+from ..operators.quality import ARCHIVE_DATE_PATTERN
 
 
 def _lit(pattern: str) -> str:
@@ -202,7 +203,25 @@ l AS (SELECT day, count(*) FILTER (WHERE lag > 3600000000) AS late,
 SELECT v.day, rows, tweets, rows - tweets AS redelivered, coalesce(late, 0) AS late, max_lag_seconds
 FROM v LEFT JOIN l USING (day)"""
 
+QUALITY = f"""
+WITH t AS (SELECT * FROM tweets),
+d AS (SELECT count(*) AS n FROM (SELECT DISTINCT tweet_id, label, created_at, topic, user_name, text FROM t)),
+c AS (SELECT count(*) AS n FROM (SELECT tweet_id FROM t WHERE label IS NOT NULL GROUP BY tweet_id
+                                 HAVING count(DISTINCT label) >= 2))
+SELECT 'rows' AS "check", (SELECT count(*) FROM t) AS n
+UNION ALL SELECT 'distinct_rows', (SELECT n FROM d)
+UNION ALL SELECT 'repeated_rows', (SELECT count(*) FROM t) - (SELECT n FROM d)
+UNION ALL SELECT 'conflicting_ids', (SELECT n FROM c)
+UNION ALL SELECT 'null_label', (SELECT count(*) FROM t WHERE label IS NULL)
+UNION ALL SELECT 'other_label', (SELECT count(*) FROM t WHERE label IS NOT NULL AND label NOT IN (0, 2, 4))
+UNION ALL SELECT 'null_text', (SELECT count(*) FROM t WHERE text IS NULL)
+UNION ALL SELECT 'blank_text', (SELECT count(*) FROM t WHERE text IS NOT NULL AND {trim_white_sql('text')} = '')
+UNION ALL SELECT 'bad_created_at', (SELECT count(*) FROM t
+                                    WHERE NOT coalesce(regexp_matches(created_at, {_lit(ARCHIVE_DATE_PATTERN)}), false))
+UNION ALL SELECT 'training_documents', (SELECT count(*) FROM ({DOCS}))"""
+
 ORACLES = {
+    "tweet_quality_report": QUALITY,
     "clean_tweets": f"SELECT tweet_id, label, {clean_sql('text')} AS clean FROM tweets",
     "tokenize_spaces": SPACE_TOKENS,
     "remove_stopwords_exact": EXACT_TOKENS,
