@@ -178,18 +178,10 @@ def knn_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_classify_approx(spark: SparkSession, data_dir: str, prune_share: float = 0.05) -> DataFrame:
-    """kNN with pruned candidates: request terms found in more than
-    ``prune_share`` of documents are skipped, unless a request has no other
-    matching term, in which case it keeps all of its terms.  Such frequent
-    terms weigh little (their idf is small) yet make up most of the join
-    fan-out.  A request still gets -1 only when no term matches at all."""
+    """kNN with pruned candidate search: candidates come only from request
+    terms in at most ``prune_share`` of documents, with a MaxScore bound
+    deciding per request whether the pruned top-k is safe (otherwise the
+    exact path runs).  See :func:`sentimill.operators.knn.classify_pruned`."""
     (requests,) = tables(spark, data_dir, "search_requests")
-    idx = _index(spark, data_dir)
-    q = folded_query_terms(requests)
-    term_df = idx.postings.groupBy("term_key").agg(F.sum("tf").alias("_tf"), F.max("df").alias("max_df"))
-    qd = q.join(term_df, q["term"] == term_df["term_key"], "left")
-    rare = F.col("max_df") <= F.lit(prune_share) * F.lit(idx.n_docs)
-    per_req = qd.groupBy("request_id").agg(F.count_if(rare).alias("n_rare"))
-    keep = qd.join(per_req, "request_id").where(rare | (F.col("n_rare") == 0) | F.col("max_df").isNull())
-    pred = knn.classify(idx, keep.select("request_id", "term"), requests)
-    return pred.select("request_id", "label")
+    return knn.classify_pruned(_index(spark, data_dir), folded_query_terms(requests), requests,
+                               prune_share=prune_share).select("request_id", "label")
