@@ -154,3 +154,26 @@ def predict(score_table: DataFrame, keys: DataFrame, key: str = "request_id") ->
 def classify(model: NaiveBayesModel, qterms: DataFrame, keys: DataFrame,
              key: str = "request_id") -> DataFrame:
     return predict(scores(model, qterms, key), keys, key)
+
+
+def indicative_terms(model: NaiveBayesModel, per_class: int = 20, classes=CLASSES) -> DataFrame:
+    """(label, rank, term, n, lift): per class, the terms whose smoothed
+    likelihood most exceeds their mean likelihood in the other classes,
+    ``lift = ln prob(t, c) - ln mean_{c' != c} prob(t, c')``.  Only terms seen
+    in the class count.  The per-class top list is a window limit, which
+    Spark applies per partition before the shuffle, so no task holds a
+    whole class's vocabulary."""
+    from pyspark.sql import Window
+    lik = model.likelihoods
+    wide = lik.groupBy("term").agg(*[F.max(F.when(F.col("label") == c, F.col("prob"))).alias(f"p_{c}")
+                                     for c in classes])
+    rows = lik.where(F.col("n") > 0).join(wide, "term")
+    others = {c: [o for o in classes if o != c] for c in classes}
+    other_mean = F.lit(None).cast("double")
+    for c in classes:
+        mean_c = sum((F.col(f"p_{o}") for o in others[c]), F.lit(0.0)) / F.lit(len(others[c]))
+        other_mean = F.when(F.col("label") == c, mean_c).otherwise(other_mean)
+    scored = rows.select("label", "term", "n", (F.log("prob") - F.log(other_mean)).alias("lift"))
+    w = Window.partitionBy("label").orderBy(F.col("lift").desc(), F.col("term").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_class)
+    return ranked.select("label", F.col("rank").cast("int").alias("rank"), "term", "n", "lift")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rounded
+from ..session import checkpoint_root
 
 
 def match_postings(index: DataFrame, qterms: DataFrame, key: str = "request_id",
@@ -31,11 +32,35 @@ def rank_hits(scores: DataFrame, key: str, doc_keys: list[str], k: int | None =
 
     With ``k`` set, Spark plans a per-partition limit before the shuffle
     (WindowGroupLimit), so a request matching much of the corpus still sends
-    only ``k`` rows per partition to its final task.
+    only ``k`` rows per partition to its final task; without ``k`` the
+    ranking is range-partitioned (:func:`rank_all_hits`).
     """
+    if k is None:
+        return rank_all_hits(scores, key, doc_keys)
     order = [rounded("score").desc()] + [F.col(c).asc() for c in doc_keys]
     w = Window.partitionBy(key).orderBy(*order)
-    ranked = scores.withColumn("rank", F.row_number().over(w))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
-    return ranked
+    return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def rank_all_hits(scores: DataFrame, key: str, doc_keys: list[str]) -> DataFrame:
+    """Rank every hit of every key without gathering a key's hits in one task.
+
+    The hits are range-partitioned on (key, rounded score descending, document
+    keys), so a key matching much of the corpus spreads over many ordered
+    partitions.  Each hit is numbered within its (partition, key) run, and a
+    small table of run sizes, one row per partition and key, gives each run
+    the number of hits of its key in earlier partitions.
+    """
+    order = [F.col(key).asc(), F.col("_r").desc()] + [F.col(c).asc() for c in doc_keys]
+    checkpoint_root(scores.sparkSession)
+    # Materialised once (reliable checkpoint in the shared folder) so both
+    # branches below see the same partition ids.
+    spread = (scores.withColumn("_r", rounded("score")).repartitionByRange(*order)
+              .withColumn("_pid", F.spark_partition_id())).checkpoint()
+    local = spread.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_pid", key).orderBy(*order[1:])))
+    runs = spread.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select("_pid", key, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    out = local.join(offsets, ["_pid", key])
+    return out.withColumn("rank", F.col("_local") + F.col("_offset")).drop("_r", "_pid", "_local", "_offset")

@@ -169,3 +169,9 @@ def vocabulary_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_terms_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets, stop = tables(spark, data_dir, "tweets", "stop_terms")
     return approx.heavy_hitters(nb_tokens(training_documents(tweets), stop))
+
+
+def class_indicative_terms(spark: SparkSession, data_dir: str, per_class: int = 20) -> DataFrame:
+    """Per class, the twenty words that most raise the Naive Bayes score of
+    that class against the others: what drives the model's verdicts."""
+    return nb.indicative_terms(_model(spark, data_dir), per_class)

@@ -179,3 +179,32 @@ def test_maxent_resumes_after_last_round(spark, tmp_path):
     me.train_gis(docs, counts, folder, max_iter=2)
     resumed = me.train_gis(docs, counts, folder, max_iter=3)
     assert [round(v, 6) for _, v in resumed.trace] == [-7.690286, -5.923268, -4.991792, -4.405053]
+
+
+def test_indicative_terms(spark):
+    model = nb.train(tweets_df(spark), stop_df(spark))
+    rows = nb.indicative_terms(model, per_class=2).collect()
+    top = {(r["label"], r["rank"]): r["term"] for r in rows}
+    # 'bad' occurs only in negative tweets, 'best' only in positive ones,
+    # '8' and 'tonight' only in the neutral one (tied, so by term).
+    assert top[(0, 1)] == "bad"
+    assert top[(4, 1)] == "best"
+    assert (top[(2, 1)], top[(2, 2)]) == ("8", "tonight")
+    assert all(r["n"] > 0 for r in rows) and len(rows) == 6
+
+
+def test_rank_all_hits_matches_window_ranking(spark):
+    from pyspark.sql import Window
+
+    from sentimill.functions import rounded
+    from sentimill.operators.search import rank_all_hits
+    # One hot request with many hits and many tied scores, plus small ones.
+    rows = [(1, f"f{i:04d}", float(i % 7) / 3) for i in range(600)]
+    rows += [(2, "a", 1.0), (2, "b", 1.0), (3, "z", 0.5)]
+    scores = spark.createDataFrame(rows, "request_id bigint, file_name string, score double").repartition(5)
+    got = {(r["request_id"], r["file_name"]): r["rank"] for r in
+           rank_all_hits(scores, "request_id", ["file_name"]).collect()}
+    w = Window.partitionBy("request_id").orderBy(rounded("score").desc(), F.col("file_name"))
+    want = {(r["request_id"], r["file_name"]): r["rank"] for r in
+            scores.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
