@@ -12,7 +12,7 @@ documents and their token streams.
 
 from __future__ import annotations
 
-from ..functions.text import BOUNDARY_PATTERN, MENTION_PATTERN, URL_PATTERN
+from ..functions.text import BOUNDARY_PATTERN, LEXICON_WORD_PATTERN, MENTION_PATTERN, URL_PATTERN
 from ..operators.quality import ARCHIVE_DATE_PATTERN
 
 
@@ -29,6 +29,13 @@ def clean_sql(col: str) -> str:
     return f"trim({t}, ' ')"
 
 
+def strip_sql(col: str) -> str:
+    """Links and mentions deleted, as the first steps of cleaning."""
+    t = f"regexp_replace({col}, '[\\t\\r\\n]', ' ', 'g')"
+    t = f"regexp_replace({t}, {_lit(URL_PATTERN)}, '', 'g')"
+    return f"regexp_replace({t}, {_lit(MENTION_PATTERN)}, '', 'g')"
+
+
 def trim_white_sql(col: str) -> str:
     return f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
 
@@ -203,6 +210,22 @@ l AS (SELECT day, count(*) FILTER (WHERE lag > 3600000000) AS late,
 SELECT v.day, rows, tweets, rows - tweets AS redelivered, coalesce(late, 0) AS late, max_lag_seconds
 FROM v LEFT JOIN l USING (day)"""
 
+def lexicon_scored(docs: str, keys: list[str]) -> str:
+    """(keys, n_matches, mean_score, sentiment) for every row of ``docs``."""
+    k = ", ".join(keys)
+    on = " AND ".join(f"d.{c} IS NOT DISTINCT FROM a.{c}" for c in keys)
+    return f"""
+WITH lx AS ({LEXICON}), d AS ({docs}),
+w AS (SELECT DISTINCT {k}, lower(unnest(regexp_extract_all({strip_sql('text')}, {_lit(LEXICON_WORD_PATTERN)}))) AS term
+      FROM d),
+m AS (SELECT {", ".join("w." + c for c in keys)}, lx.score FROM w JOIN lx ON lower(lx.term) = w.term),
+a AS (SELECT {k}, count(*) AS n, avg(score) AS mean FROM m GROUP BY ALL)
+SELECT {", ".join("d." + c for c in keys)}, coalesce(a.n, 0) AS n_matches, a.mean AS mean_score,
+       CASE WHEN a.mean IS NULL THEN NULL WHEN a.mean > 1 THEN 'positive'
+            WHEN a.mean < -1 THEN 'negative' ELSE 'neutral' END AS sentiment
+FROM d LEFT JOIN a ON {on}"""
+
+
 QUALITY = f"""
 WITH t AS (SELECT * FROM tweets),
 d AS (SELECT count(*) AS n FROM (SELECT DISTINCT tweet_id, label, created_at, topic, user_name, text FROM t)),
@@ -220,7 +243,80 @@ UNION ALL SELECT 'bad_created_at', (SELECT count(*) FROM t
                                     WHERE NOT coalesce(regexp_matches(created_at, {_lit(ARCHIVE_DATE_PATTERN)}), false))
 UNION ALL SELECT 'training_documents', (SELECT count(*) FROM ({DOCS}))"""
 
+FIRST_SCORED = lexicon_scored(f"SELECT tweet_id, event_ts, ingest_ts, user_name, text FROM ({FIRST_ARRIVALS})",
+                              ["tweet_id", "event_ts", "ingest_ts", "user_name", "text"])
+
+INCOMING_NB = f"""{nb_model(NOCASE_TOKENS)},
+f AS ({FIRST_ARRIVALS}),
+q AS (SELECT tweet_id, term, count(*) AS qtf FROM (
+        SELECT tweet_id, lower(unnest(string_split({clean_sql('text')}, ' '))) AS term FROM f
+      ) WHERE term <> '' GROUP BY ALL),
+sc AS (SELECT tweet_id, label, ln(prior) + sum(qtf * ln(prob)) AS log_score
+       FROM q JOIN lik USING (term) JOIN stats USING (label) GROUP BY tweet_id, label, prior),
+best AS (SELECT tweet_id, label, log_score FROM (
+  SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY round(log_score, 9) DESC, label) AS r FROM sc
+) WHERE r = 1)
+SELECT f.tweet_id, f.event_ts, coalesce(b.label, -1) AS label, b.log_score FROM f LEFT JOIN best b USING (tweet_id)"""
+
+INCOMING_KNN = f"""
+WITH idx AS ({KNN_INDEX}),
+f AS ({FIRST_ARRIVALS}),
+q AS (SELECT DISTINCT tweet_id AS qid, term FROM (
+        SELECT tweet_id, lower(unnest(string_split({clean_sql('text')}, ' '))) AS term FROM f
+      ) WHERE term <> ''),
+sc AS (SELECT q.qid, idx.tweet_id, idx.label, sum(idx.tfidf) AS score
+       FROM q JOIN idx ON lower(idx.term) = q.term GROUP BY ALL),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY round(score, 9) DESC, tweet_id, label)
+        AS rank FROM sc) WHERE rank <= 30),
+v AS (SELECT qid, label, sum(score) AS vote FROM top GROUP BY ALL),
+best AS (SELECT qid, label, vote FROM (
+  SELECT *, row_number() OVER (PARTITION BY qid ORDER BY round(vote, 9) DESC, label) AS r FROM v) WHERE r = 1)
+SELECT f.tweet_id, f.event_ts, coalesce(b.label, -1) AS label, b.vote FROM f LEFT JOIN best b ON b.qid = f.tweet_id"""
+
+HOURLY = f"""
+SELECT date_trunc('hour', timezone('UTC', event_ts)) AS window_start, coalesce(sentiment, 'none') AS sentiment,
+       count(*) AS tweets
+FROM ({FIRST_SCORED})
+WHERE timezone('UTC', ingest_ts) < date_trunc('hour', timezone('UTC', event_ts)) + INTERVAL 25 HOURS
+GROUP BY ALL"""
+
+MAXENT_FEATURES = f"""
+SELECT tweet_id, label, term, count(*) AS f, 0.0::DOUBLE AS weight FROM ({SPACE_TOKENS}) GROUP BY tweet_id, label, term"""
+
+MAXENT_DOC_STATS = f"""
+SELECT tweet_id, label, max(f) AS max_f, sum(f) AS sum_f, sum(f * weight) AS dot,
+       exp(sum(f * weight)) / exp(sum(f * weight) + 2) AS p,
+       sum(f) / (sum(f) * exp(sum(f * weight)) / exp(sum(f * weight) + 2)) AS delta
+FROM ({MAXENT_FEATURES}) GROUP BY tweet_id, label"""
+
 ORACLES = {
+    "lexicon_score_tweets": lexicon_scored("SELECT DISTINCT tweet_id, text FROM tweets", ["tweet_id", "text"]),
+    "lexicon_holdout_agreement": f"""SELECT label, coalesce(sentiment, 'none') AS sentiment, count(*) AS n
+        FROM ({lexicon_scored(DOCS, ["tweet_id", "label", "text"])}) GROUP BY ALL""",
+    "incoming_stream_lexicon": f"SELECT tweet_id, event_ts, n_matches, mean_score, sentiment FROM ({FIRST_SCORED})",
+    "user_sentiment_profile": f"""SELECT user_name, count(*) AS tweets, count(*) FILTER (WHERE n_matches > 0) AS scored,
+        avg(mean_score) FILTER (WHERE n_matches > 0) AS mean_score,
+        count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+        count(*) FILTER (WHERE sentiment = 'negative') AS negative
+        FROM ({FIRST_SCORED}) GROUP BY user_name""",
+    "hourly_sentiment_stream": HOURLY,
+    "nb_classify_incoming": f"SELECT tweet_id, label, log_score FROM ({INCOMING_NB})",
+    "incoming_stream_nb": INCOMING_NB,
+    "knn_classify_incoming": f"SELECT tweet_id, label, vote FROM ({INCOMING_KNN})",
+    "incoming_stream_knn": INCOMING_KNN,
+    "maxent_features": MAXENT_FEATURES,
+    "maxent_doc_stats": MAXENT_DOC_STATS,
+    "maxent_one_pass": f"""SELECT f.tweet_id, f.label, f.term, f.f, f.weight + s.delta AS weight
+        FROM ({MAXENT_FEATURES}) f JOIN ({MAXENT_DOC_STATS}) s USING (tweet_id, label)""",
+    "corpus_stats": f"""SELECT 'tweets' AS corpus, (SELECT count(*) FROM ({DOCS})) AS n_docs,
+            (SELECT count(*) FROM ({KNN_INDEX})) AS n_postings
+        UNION ALL SELECT 'files', (SELECT count(*) FROM corpus_files), (SELECT count(*) FROM ({FILE_INDEX}))""",
+    "family_agreement": f"""WITH n AS ({NB_CLASSIFY}), k AS ({KNN_CLASSIFY}), l AS ({LEXICON_CLASSIFY})
+        SELECT r.request_id, n.label AS nb_label, k.label AS knn_label, l.sentiment AS lexicon_sentiment,
+               coalesce(n.label = k.label AND n.label IN (0, 2, 4)
+                        AND l.sentiment = CASE n.label WHEN 0 THEN 'negative' WHEN 2 THEN 'neutral'
+                                                       WHEN 4 THEN 'positive' END, false) AS agree
+        FROM search_requests r JOIN n USING (request_id) JOIN k USING (request_id) JOIN l USING (request_id)""",
     "tweet_quality_report": QUALITY,
     "clean_tweets": f"SELECT tweet_id, label, {clean_sql('text')} AS clean FROM tweets",
     "tokenize_spaces": SPACE_TOKENS,
