@@ -1,4 +1,4 @@
-"""Reference SQL for the named jobs, in DuckDB's dialect.
+"""Expected-result SQL for the named jobs, in DuckDB's dialect.
 
 Each constant states, as plain SQL over the raw tables (registered as views
 under their own names), what one job returns.  The SQL is written

@@ -95,6 +95,7 @@ def test_knn_neighbours_and_votes(spark):
 
 
 def _lexicon(spark):
+    # Two small valence lists made up for the test; the last line has no tab.
     lines = [("a.tsv", 1, "good\t3"), ("a.tsv", 2, "bad\t-3"), ("a.tsv", 3, "best\t4"),
              ("a.tsv", 4, "not good\t-2"), ("a.tsv", 5, "okay\t1"),
              ("b.tsv", 1, "good\t3"), ("b.tsv", 2, "best\t2"), ("b.tsv", 3, "meh\t-1"),
@@ -124,6 +125,7 @@ def test_lexicon_merge_is_idempotent(spark):
 
 
 def test_file_search(spark):
+    # Three tiny files made up for the test.
     files = spark.createDataFrame([("/x/a.txt", "a.txt", "cat cat dog"), ("/x/b.txt", "b.txt", "dog, Cat"),
                                    ("/x/c.txt", "c.txt", "cat")], "path string, file_name string, content string")
     idx = fs.build_index(files)
