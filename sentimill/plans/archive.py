@@ -8,7 +8,6 @@ Every job takes the session and a folder of Parquet tables (``tweets``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions import clean_text
 from ..operators import quality

@@ -3,12 +3,12 @@ its statistics, search scores, neighbours, votes and classifications."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import evaluation, knn
 from ..operators.file_search import build_index as build_file_index
-from ..operators.tfidf import document_frequency, tfidf_postings, with_log_tf
+from ..operators.tfidf import document_frequency, idf, tfidf_postings, with_log_tf
 from ..operators.tokens import (folded_query_terms, space_tokenize, text_query_terms,
                                 training_documents)
 from .common import first_arrivals, scratch, tables, written
@@ -66,7 +66,6 @@ def idf_integer(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets, stop = tables(spark, data_dir, "tweets", "stop_terms")
     docs, counts = knn.knn_term_counts(tweets, stop)
     n = docs.count()
-    from ..operators.tfidf import idf
     return document_frequency(counts).select("term", "df", idf(n, "df").alias("idf"))
 
 
@@ -90,7 +89,6 @@ def term_df_top(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     docs, counts = knn.knn_term_counts(tweets, stop)
     n = docs.count()
     top = document_frequency(counts).orderBy(F.col("df").desc(), F.col("term").asc()).limit(k)
-    from pyspark.sql import Window
     # At most k rows reach this window, by the limit above.
     w = Window.orderBy(F.col("df").desc(), F.col("term").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", "df",

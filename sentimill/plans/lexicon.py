@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import CLASSES, sentiment_code
+from ..operators import knn
 from ..operators import lexicon as lx
-from ..operators.tokens import folded_query_terms, training_documents
+from ..operators import naive_bayes as nb
+from ..operators.tokens import folded_query_terms, nb_query_terms, training_documents
 from ..sources.export import read_delimited, write_delimited
 from ..sources.lexicon_lines import parse_lexicon_lines
 from .common import first_arrivals, scratch, tables, written
@@ -114,9 +116,6 @@ def results_export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def family_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """NB, kNN and lexicon verdicts per request, and whether all agree."""
-    from ..operators import knn
-    from ..operators import naive_bayes as nb
-    from ..operators.tokens import nb_query_terms
     tweets, stop, requests = tables(spark, data_dir, "tweets", "stop_terms", "search_requests")
     nb_pred = nb.classify(nb.train(tweets, stop), nb_query_terms(requests), requests)
     knn_pred = knn.classify(knn.build_index(tweets, stop), folded_query_terms(requests), requests)
