@@ -289,7 +289,43 @@ SELECT tweet_id, label, max(f) AS max_f, sum(f) AS sum_f, sum(f * weight) AS dot
        sum(f) / (sum(f) * exp(sum(f * weight)) / exp(sum(f * weight) + 2)) AS delta
 FROM ({MAXENT_FEATURES}) GROUP BY tweet_id, label"""
 
+CSV_FIELD = r'''(?:^|,)((?:[^,"]|"[^"]*(?:"|$))*)'''
+
+JUDGED_LINES = f"""
+WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS body FROM tweet_lines),
+f AS (SELECT *, list_transform(regexp_extract_all(body, {_lit(CSV_FIELD)}, 1),
+        lambda x: CASE WHEN regexp_full_match(x, '"(?s:.*)"') THEN replace(substr(x, 2, length(x) - 2), '""', '"')
+                  ELSE x END) AS fs FROM l),
+j AS (SELECT *, regexp_full_match(body, '\\s*') AS blank, len(fs) AS nf,
+             TRY_CAST(CASE WHEN regexp_full_match({trim_white_sql('fs[1]')}, '-?[0-9]+')
+                           THEN {trim_white_sql('fs[1]')} END AS INTEGER) AS lab,
+             TRY_CAST(CASE WHEN regexp_full_match(fs[2], '[0-9]+') THEN fs[2] END AS BIGINT) AS tid
+      FROM f)
+SELECT *, CASE WHEN blank THEN 'blank' WHEN nf <> 6 THEN 'field_count' WHEN lab IS NULL THEN 'bad_label'
+               WHEN tid IS NULL THEN 'bad_id' END AS reason FROM j"""
+
+VALID_LINES = f"""
+SELECT file_name, line_no, lab AS label, tid AS tweet_id, fs[3] AS created_at, fs[4] AS topic,
+       fs[5] AS user_name, fs[6] AS text
+FROM ({JUDGED_LINES}) WHERE reason IS NULL"""
+
+UPSERT = f"""
+WITH b AS ({VALID_LINES}),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY file_name DESC, line_no DESC)
+           AS r FROM b) WHERE r = 1)
+SELECT tweet_id, label, created_at, topic, user_name, text FROM tweets
+WHERE tweet_id NOT IN (SELECT tweet_id FROM latest)
+UNION ALL SELECT tweet_id, label, created_at, topic, user_name, text FROM latest"""
+
 ORACLES = {
+    "tweet_csv_ingest": VALID_LINES,
+    "tweet_lines_stream_ingest": VALID_LINES,
+    "read_tweets": f"""SELECT file_name, line_no, CASE WHEN reason IS NULL THEN lab END AS label,
+        CASE WHEN reason IS NULL THEN tid END AS tweet_id, CASE WHEN reason IS NULL THEN fs[6] END AS text,
+        reason IS NOT NULL AS corrupt FROM ({JUDGED_LINES}) WHERE reason IS DISTINCT FROM 'blank'""",
+    "ingest_reject_summary": f"""SELECT file_name, reason, count(*) AS n FROM ({JUDGED_LINES})
+        WHERE reason IS NOT NULL GROUP BY ALL""",
+    "tweet_corpus_upsert": UPSERT,
     "lexicon_score_tweets": lexicon_scored("SELECT DISTINCT tweet_id, text FROM tweets", ["tweet_id", "text"]),
     "lexicon_holdout_agreement": f"""SELECT label, coalesce(sentiment, 'none') AS sentiment, count(*) AS n
         FROM ({lexicon_scored(DOCS, ["tweet_id", "label", "text"])}) GROUP BY ALL""",
