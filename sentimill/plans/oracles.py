@@ -317,7 +317,98 @@ SELECT tweet_id, label, created_at, topic, user_name, text FROM tweets
 WHERE tweet_id NOT IN (SELECT tweet_id FROM latest)
 UNION ALL SELECT tweet_id, label, created_at, topic, user_name, text FROM latest"""
 
+def gis_sql(docs: str, rounds: int = 5) -> str:
+    """CTEs unrolling ``rounds`` rounds of generalised iterative scaling over
+    the training documents ``docs``: weights ``w0``..``w<rounds>`` as
+    (term, c, w) and log-likelihoods ``ll0``..``ll<rounds>``."""
+    tokens = f"""
+SELECT tweet_id, label, lower(term) AS term FROM (
+  SELECT tweet_id, label, unnest(string_split({clean_sql('text')}, ' ')) AS term FROM ({docs})
+) WHERE term <> '' AND lower(term) NOT IN (SELECT lower(term) FROM stop_terms)"""
+    ctes = [
+        f"gdocs AS (SELECT DISTINCT tweet_id, label FROM ({docs}))",
+        "cls AS (SELECT * FROM (VALUES (0), (2), (4)) t(c))",
+        f"cnt AS (SELECT tweet_id, label, term, count(*) AS tf FROM ({tokens}) GROUP BY ALL)",
+        "mm AS (SELECT max(t) AS m FROM (SELECT sum(tf) AS t FROM cnt GROUP BY tweet_id, label))",
+        "obs AS (SELECT term, label AS c, sum(tf) AS o FROM cnt GROUP BY ALL)",
+        "w0 AS (SELECT term, c, 0.0::DOUBLE AS w FROM obs)",
+    ]
+    for r in range(rounds + 1):
+        ctes += [
+            f"""sc{r} AS (SELECT d.tweet_id, d.label, cls.c, coalesce(x.s, 0.0) AS s
+  FROM (SELECT DISTINCT tweet_id, label FROM cnt) d CROSS JOIN cls
+  LEFT JOIN (SELECT k.tweet_id, k.label, w.c, sum(k.tf * w.w) AS s FROM cnt k JOIN w{r} w USING (term)
+             GROUP BY ALL) x ON x.tweet_id = d.tweet_id AND x.label = d.label AND x.c = cls.c)""",
+            f"mx{r} AS (SELECT *, max(s) OVER (PARTITION BY tweet_id, label) AS top FROM sc{r})",
+            f"""p{r} AS (SELECT tweet_id, label, c,
+  exp(s - top) / sum(exp(s - top)) OVER (PARTITION BY tweet_id, label) AS p FROM mx{r})""",
+            f"""ll{r} AS (SELECT sum(ln(coalesce(p.p, 1.0 / 3))) AS ll FROM gdocs d
+  LEFT JOIN p{r} p ON p.tweet_id = d.tweet_id AND p.label = d.label AND p.c = d.label)""",
+        ]
+        if r < rounds:
+            ctes += [
+                f"""e{r} AS (SELECT k.term, p.c, sum(k.tf * p.p) AS e FROM cnt k JOIN p{r} p USING (tweet_id, label)
+  GROUP BY ALL)""",
+                f"""w{r + 1} AS (SELECT w.term, w.c, w.w + ln(o.o / e.e) / (SELECT m FROM mm) AS w
+  FROM w{r} w JOIN obs o USING (term, c) JOIN e{r} e USING (term, c))""",
+            ]
+    return "WITH " + ",\n".join(ctes)
+
+
+def maxent_classify_sql(query_counts: str, key: str, rounds: int = 5) -> str:
+    """Softmax class probabilities and label for (key, term, tf) counts under
+    the weights after ``rounds`` rounds; -1 and uniform when nothing is known."""
+    return f""",
+qc AS ({query_counts}),
+qs AS (SELECT q.{key}, cls.c, sum(q.tf * w.w) AS s FROM qc q JOIN w{rounds} w USING (term)
+       CROSS JOIN cls WHERE w.c = cls.c GROUP BY ALL),
+qk AS (SELECT DISTINCT q.{key} FROM qc q JOIN w{rounds} w USING (term)),
+qa AS (SELECT qk.{key}, cls.c, coalesce(qs.s, 0.0) AS s FROM qk CROSS JOIN cls
+       LEFT JOIN qs ON qs.{key} = qk.{key} AND qs.c = cls.c),
+qm AS (SELECT *, max(s) OVER (PARTITION BY {key}) AS top FROM qa),
+qp AS (SELECT {key}, c, exp(s - top) / sum(exp(s - top)) OVER (PARTITION BY {key}) AS p FROM qm),
+qb AS (SELECT {key}, c AS best FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY round(p, 9) DESC, c)
+       AS r FROM qp) WHERE r = 1),
+qw AS (SELECT {key}, max(p) FILTER (WHERE c = 0) AS p0, max(p) FILTER (WHERE c = 2) AS p2,
+              max(p) FILTER (WHERE c = 4) AS p4 FROM qp GROUP BY {key})"""
+
+
+TRAIN_DOCS = f"SELECT * FROM ({DOCS}) WHERE tweet_id % 5 <> 0"
+TEST_DOCS = f"SELECT * FROM ({DOCS}) WHERE tweet_id % 5 = 0"
+
+REQUEST_COUNTS = f"""
+SELECT request_id, term, count(*) AS tf FROM (
+  SELECT request_id, lower(unnest(string_split({clean_sql("array_to_string(args, ' ')")}, ' '))) AS term
+  FROM search_requests
+) WHERE term <> '' AND term NOT IN (SELECT lower(term) FROM stop_terms) GROUP BY ALL"""
+
+TEST_COUNTS = f"""
+SELECT doc, term, count(*) AS tf FROM (
+  SELECT struct_pack(tweet_id := tweet_id, label := label, text := text) AS doc,
+         lower(unnest(string_split({clean_sql('text')}, ' '))) AS term FROM ({TEST_DOCS})
+) WHERE term <> '' AND term NOT IN (SELECT lower(term) FROM stop_terms) GROUP BY ALL"""
+
+MAXENT_REQUESTS = f"""{gis_sql(DOCS)}{maxent_classify_sql(REQUEST_COUNTS, "request_id")}
+SELECT r.request_id, coalesce(qw.p0, 1.0 / 3) AS prob_0, coalesce(qw.p2, 1.0 / 3) AS prob_2,
+       coalesce(qw.p4, 1.0 / 3) AS prob_4, coalesce(qb.best, -1) AS label
+FROM search_requests r LEFT JOIN qw USING (request_id) LEFT JOIN qb USING (request_id)"""
+
+MAXENT_HOLDOUT = f"""{gis_sql(TRAIN_DOCS)}{maxent_classify_sql(TEST_COUNTS, "doc")}
+SELECT t.label AS actual, coalesce(qb.best, -1) AS predicted, count(*) AS n
+FROM (SELECT struct_pack(tweet_id := tweet_id, label := label, text := text) AS doc, label FROM ({TEST_DOCS})) t
+LEFT JOIN qb USING (doc) GROUP BY ALL"""
+
+MAXENT_PROBABILITIES = f"""{gis_sql(DOCS)}
+SELECT d.tweet_id, d.label, cls.c AS class, coalesce(p.p, 1.0 / 3) AS prob
+FROM gdocs d CROSS JOIN cls LEFT JOIN p5 p ON p.tweet_id = d.tweet_id AND p.label = d.label AND p.c = cls.c"""
+
 ORACLES = {
+    "maxent_train": f"{gis_sql(DOCS)} SELECT term, c AS label, w AS weight FROM w5",
+    "maxent_loglik_trace": f"{gis_sql(DOCS)} " + " UNION ALL ".join(
+        f"SELECT CAST({r} AS INTEGER) AS round, ll AS loglik FROM ll{r}" for r in range(6)),
+    "maxent_probabilities": MAXENT_PROBABILITIES,
+    "maxent_classify_requests": MAXENT_REQUESTS,
+    "maxent_holdout_confusion": MAXENT_HOLDOUT,
     "tweet_csv_ingest": VALID_LINES,
     "tweet_lines_stream_ingest": VALID_LINES,
     "read_tweets": f"""SELECT file_name, line_no, CASE WHEN reason IS NULL THEN lab END AS label,
