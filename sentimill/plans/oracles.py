@@ -3,8 +3,9 @@
 Each constant states, as plain SQL over the raw tables (registered as views
 under their own names), what one job returns.  The SQL is written
 independently of the Spark code, from the definitions in the job docstrings,
-and tests compare the two.  Jobs whose result SQL cannot state exactly
-(sketch estimates, iterative training, streams, file outputs) have none.
+and tests compare the two.  Iterative scaling is unrolled round by round as
+CTEs.  Jobs whose result SQL cannot state exactly (sketch estimates, training
+to a tolerance, the pruned kNN search, the index-refresh stream) have none.
 
 The fragments below are the shared definitions: cleaning, the training
 documents and their token streams.
