@@ -123,7 +123,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = F.split(text_col, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
     rest = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
-    return docs.drop("n_lines", "n_dropped").join(dropped, F.col(id_col).eqNullSafe(F.col("_id")), "left") \
+    # Merged at every size: with a broadcast, small inputs would say nothing about what large ones move.
+    return docs.drop("n_lines", "n_dropped").join(dropped.hint("merge"), F.col(id_col).eqNullSafe(F.col("_id")), "left") \
         .withColumn("_lines", F.when(F.col("gone").isNotNull(), lines)) \
         .withColumn("n_lines", F.size(lines).cast("bigint")) \
         .withColumn("n_dropped", F.coalesce(F.size("gone"), F.lit(0)).cast("bigint")) \
