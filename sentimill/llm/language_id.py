@@ -102,8 +102,12 @@ def learn_filter(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()
                         & F.coalesce(~held_out(id_col), F.lit(False)))
-    picked = usable.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.row_number().over(
-        Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)).alias("_n")) \
+    # A language may have most of the documents: only about twice as many as wanted are ranked.
+    sizes = usable.groupBy(F.col(lang_col).alias("_lang")).agg(F.count(F.lit(1)).alias("_size"))
+    order = F.xxhash64("_id")
+    picked = usable.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang")).join(sizes, "_lang") \
+        .where((order / 2.0**64 + 0.5) * F.col("_size") <= 2 * per_language + 20) \
+        .withColumn("_n", F.row_number().over(Window.partitionBy("_lang").orderBy(order, "_id"))) \
         .where(F.col("_n") <= per_language).select("_id", "_lang")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
