@@ -36,7 +36,9 @@ def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     ends = np.flatnonzero((data == 0x20) | (data == 0x0A))
-    before = sum(data[np.maximum(ends - i, 0)].astype(np.uint64) << np.uint64(8 * i) for i in range(1, 5))
+    first = starts[np.searchsorted(starts, ends, side="right") - 1]  # letters of the text before do not count
+    before = sum(np.where(ends - i >= first, data[np.maximum(ends - i, 0)], 0).astype(np.uint64) << np.uint64(8 * i)
+                 for i in range(1, 5))
     ends = ends[(data[ends] == 0x0A) | (mix(before) & np.uint64(3) == 0)]
     marks = np.zeros(len(data) + 1, bool)
     marks[ends + 1] = True

@@ -85,7 +85,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     warc.write_archives(warc.resolve_revisits(pages), f"{folder}/warc")
     warc.read_archives(spark, f"{folder}/warc").write.parquet(f"{folder}/headers")
-    return warc.with_original_payloads(spark.read.parquet(f"{folder}/headers")) \
+    return warc.with_original_payloads(spark.read.parquet(f"{folder}/headers"), f"{folder}/originals") \
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -51,10 +51,11 @@ class WordEncoder:
 
     def _remember(self, limit: int) -> None:
         self.limit = limit
-        self.table_size = 1 << (2 * limit - 1).bit_length()
         self._forget()
 
-    def _forget(self) -> None:
+    def _forget(self, parts: int = 0) -> None:
+        """Start afresh, with room for ``limit`` parts, or for more if one batch has them."""
+        self.table_size = 1 << (2 * max(self.limit, parts) - 1).bit_length()
         self.keys = np.zeros(self.table_size, np.uint64)  # open addressing; 0 is free
         self.slots = np.zeros(self.table_size, np.int32)
         self.ids = np.zeros(1 << 16, np.uint32)
@@ -75,7 +76,7 @@ class WordEncoder:
         if len(missing):
             new, first = np.unique(hashes[missing], return_index=True)
             if len(self.ends) + len(new) > self.limit:
-                self._forget()
+                self._forget(len(hashes))
                 new, first = np.unique(hashes, return_index=True)
                 missing = np.arange(len(hashes))
             at = missing[first]

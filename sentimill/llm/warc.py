@@ -117,11 +117,17 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         .mapInArrow(parsed, RECORD_COLUMNS)
 
 
-def with_original_payloads(records: DataFrame) -> DataFrame:
-    """Give revisit records the payload size and digest of the response they refer to."""
+def with_original_payloads(records: DataFrame, folder: str) -> DataFrame:
+    """Give revisit records the payload size and digest of the response they refer to.
+
+    The distinct responses are written under ``folder`` first.  Joined with a
+    plain table, the revisits of a much copied page can be split over tasks.
+    """
     originals = records.where("record_type = 'response' and page_id is not null") \
         .select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("_bytes"),
                 F.col("payload_digest").alias("_digest")).dropDuplicates(["refers_to"])
+    originals.write.parquet(folder)
+    originals = records.sparkSession.read.parquet(folder)
     return records.join(originals, "refers_to", "left") \
         .withColumn("payload_bytes", F.coalesce("payload_bytes", "_bytes")) \
         .withColumn("payload_digest", F.coalesce("payload_digest", "_digest")).drop("_bytes", "_digest")
