@@ -23,8 +23,9 @@ LINE_BREAK_PATTERN = r"[\t\r\n]"
 BOUNDARY_PATTERN = (r"[\p{L}\p{Nd}_]+"
                     r"|[^\p{L}\p{Nd}_\s](?:[^\p{L}\p{Nd}_\r\n]*[^\p{L}\p{Nd}_\s])?")
 # Words of free text for valence lookup: letter/digit runs joined by single
-# inner hyphens or apostrophes ("can't", "well-known").
-LEXICON_WORD_PATTERN = r"[\p{L}\p{Nd}]+(?:['-][\p{L}\p{Nd}]+)*"
+# inner hyphens or apostrophes ("can't", "well-known").  Possessive, so that a
+# text of thousands of joined parts needs no deep recursion.
+LEXICON_WORD_PATTERN = r"[\p{L}\p{Nd}]++(?:['-][\p{L}\p{Nd}]++)*+"
 # White space at either end of a string.
 EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions import CLASSES, boundary_tokens, clean_text, space_tokens, trim_white
 
-# A stop list up to this many distinct entries is shipped to the tasks as an
-# in-memory set (Catalyst's InSet); a longer one is applied with an anti join.
-INLINE_STOP_LIMIT = 20_000
-
 
 def training_documents(tweets: DataFrame, classes=CLASSES) -> DataFrame:
     """Distinct (tweet_id, label, text) rows whose label is one of ``classes``.
@@ -49,15 +45,11 @@ def remove_stopwords(tokens: DataFrame, stop_terms: DataFrame, case_sensitive: b
                      term: str = "term") -> DataFrame:
     """Drop tokens found in the stop list, by exact case or ignoring case.
 
-    Repeated tokens stay repeated (unlike ``array_except``).  The stop list is
-    checked for size before it is inlined; a huge list falls back to a join.
+    Repeated tokens stay repeated (unlike ``array_except``).  Spark sends a
+    small stop list to every task and merges a large one.
     """
     stops = stop_values(stop_terms, case_sensitive)
     key: Column = F.col(term) if case_sensitive else F.lower(term)
-    n = stops.count()
-    if n <= INLINE_STOP_LIMIT:
-        values = [r["stop"] for r in stops.collect()]
-        return tokens.where(~key.isin(values)) if values else tokens
     return tokens.join(stops, key == F.col("stop"), "left_anti")
 
 

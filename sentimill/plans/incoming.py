@@ -18,7 +18,7 @@ def late_incoming_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC event day: rows, distinct tweets, redeliveries, late first
     arrivals (more than an hour after creation) and the largest lag."""
     (incoming,) = tables(spark, data_dir, "incoming_tweets")
-    day = F.to_date("event_ts").alias("day")
+    day = F.to_date(F.to_utc_timestamp("event_ts", F.current_timezone())).alias("day")
     volume = incoming.groupBy(day).agg(F.count(F.lit(1)).alias("rows"),
                                        F.countDistinct("tweet_id").alias("tweets"))
     first = first_arrivals(incoming).withColumn("lag", lag_micros())

@@ -13,9 +13,12 @@ documents and their token streams.
 
 from __future__ import annotations
 
-from ..functions.text import BOUNDARY_PATTERN, LEXICON_WORD_PATTERN, MENTION_PATTERN, URL_PATTERN
+from ..functions.text import BOUNDARY_PATTERN, MENTION_PATTERN, URL_PATTERN
 from ..operators.quality import ARCHIVE_DATE_PATTERN
 
+# Words joined by single inner hyphens or apostrophes, in DuckDB's regular expressions.
+WORD_SQL = r"[\p{L}\p{Nd}]+(?:['-][\p{L}\p{Nd}]+)*"
+
 
 def _lit(pattern: str) -> str:
     return "'" + pattern.replace("'", "''") + "'"
@@ -217,7 +220,7 @@ def lexicon_scored(docs: str, keys: list[str]) -> str:
     on = " AND ".join(f"d.{c} IS NOT DISTINCT FROM a.{c}" for c in keys)
     return f"""
 WITH lx AS ({LEXICON}), d AS ({docs}),
-w AS (SELECT DISTINCT {k}, lower(unnest(regexp_extract_all({strip_sql('text')}, {_lit(LEXICON_WORD_PATTERN)}))) AS term
+w AS (SELECT DISTINCT {k}, lower(unnest(regexp_extract_all({strip_sql('text')}, {_lit(WORD_SQL)}))) AS term
       FROM d),
 m AS (SELECT {", ".join("w." + c for c in keys)}, lx.score FROM w JOIN lx ON lower(lx.term) = w.term),
 a AS (SELECT {k}, count(*) AS n, avg(score) AS mean FROM m GROUP BY ALL)

@@ -181,6 +181,11 @@ def test_maxent_resumes_after_last_round(spark, tmp_path):
     me.train_gis(docs, counts, folder, max_iter=2)
     resumed = me.train_gis(docs, counts, folder, max_iter=3)
     assert [round(v, 6) for _, v in resumed.trace] == [-7.690286, -5.923268, -4.991792, -4.405053]
+    fewer = me.train_gis(docs, counts, folder, max_iter=1)
+    assert [round(v, 6) for _, v in fewer.trace] == [-7.690286, -5.923268]
+    # Another archive in the same folder is trained afresh.
+    other = me.train_gis(*me.gis_counts(tweets_df(spark).where("tweet_id > 3"), stop_df(spark)), folder, max_iter=1)
+    assert "good" not in {r["term"] for r in other.weights.collect()}
 
 
 def test_indicative_terms(spark):
