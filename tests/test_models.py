@@ -188,6 +188,13 @@ def test_maxent_resumes_after_last_round(spark, tmp_path):
     assert "good" not in {r["term"] for r in other.weights.collect()}
 
 
+def test_maxent_trains_until_gain_is_small(spark, tmp_path):
+    docs, counts = me.gis_counts(tweets_df(spark), stop_df(spark))
+    values = [v for _, v in me.train_gis(docs, counts, str(tmp_path / "tol"), max_iter=None, tol=0.1).trace]
+    gains = [(b - a) / abs(a) for a, b in zip(values, values[1:])]
+    assert gains[-1] < 0.1 and all(g >= 0.1 for g in gains[:-1]) and len(gains) > 1
+
+
 def test_indicative_terms(spark):
     model = nb.train(tweets_df(spark), stop_df(spark))
     rows = nb.indicative_terms(model, per_class=2).collect()
