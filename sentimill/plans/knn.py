@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluation, knn
 from ..operators.file_search import build_index as build_file_index
+from ..operators.knn_blocks import classify_many
 from ..operators.tfidf import document_frequency, idf, tfidf_postings, with_log_tf
 from ..operators.tokens import (folded_query_terms, space_tokenize, text_query_terms,
                                 training_documents)
@@ -153,7 +154,7 @@ def knn_classify_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     # The query key is renamed: the index has its own tweet_id column.
     first = first_arrivals(incoming).select(F.col("tweet_id").alias("query_id"), "text")
     qterms = text_query_terms(first, "query_id", distinct=True)
-    pred = knn.classify(_index(spark, data_dir), qterms, first, "query_id")
+    pred = classify_many(_index(spark, data_dir), qterms, first, "query_id")
     return pred.select(F.col("query_id").alias("tweet_id"), "label", "vote")
 
 
@@ -170,7 +171,7 @@ def knn_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = holdout_documents(tweets)
     idx = knn.build_index(train, stop)
     qterms = text_query_terms(test, "doc", distinct=True)
-    pred = knn.classify(idx, qterms, test, "doc")
+    pred = classify_many(idx, qterms, test, "doc")
     pairs = test.select("doc", F.col("label").alias("actual")).join(pred.select("doc", "label"), "doc")
     return evaluation.confusion(pairs, "actual", "label")
 
