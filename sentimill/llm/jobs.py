@@ -37,12 +37,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The pieces of all documents with their places in the packed sequences."""
-    spark = docs.sparkSession
-    folder = work_folder(spark, "pieces")
-    packing.document_pieces(docs, tokenizer_file("word_bpe_49k.json")) \
-        .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(folder)
-    pieces = spark.read.parquet(folder)
-    return pieces.join(packing.pack(pieces).drop("length"), ["doc_id", "piece"])
+    return packing.pack(packing.document_pieces(docs, tokenizer_file("word_bpe_49k.json"))
+                        .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

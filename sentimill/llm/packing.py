@@ -5,8 +5,8 @@ pieces are packed in parallel, one best-fit-decreasing run per partition, and
 a lower bound from dual-feasible functions tells which partitions already use
 as few sequences as possible.  Partitions with a gap, and the last open
 sequences of all others, give up their unfilled sequences; those pieces meet
-in fewer partitions and are packed again, until every gap is closed or one
-partition is left.
+in fewer partitions and are packed again, until one partition is left.  A gap
+that another packing does not close is kept.
 """
 
 from __future__ import annotations
@@ -105,18 +105,19 @@ def least_bins(lengths: np.ndarray, capacity: int) -> int:
     return bound
 
 
-def packing_run(capacity: int, level: int, final: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Pack the pieces of one run; ``open`` marks those to be packed again."""
+def packing_run(capacity: int, level: int, settle: bool, final: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Pack the pieces of one run; ``open`` marks those to be packed again:
+    none if ``final``, one sequence at most if ``settle``."""
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
         bins, offsets = best_fit(lengths, capacity)
         used = np.bincount(bins, weights=lengths)
         gap = len(used) - least_bins(lengths, capacity)
         # A certified run gives up only its emptiest sequence, which may join another run's.
-        again = used < capacity if gap > 0 else np.arange(len(used)) == np.argmin(used)
+        again = used < capacity if gap > 0 and not settle else np.arange(len(used)) == np.argmin(used)
         number = (level * (1 << 20) + int(rows["run"].iloc[0])) * (1 << 32) + bins
-        return pd.DataFrame({"doc_id": rows["doc_id"], "piece": rows["piece"], "length": lengths,
-                             "sequence_id": number, "offset": offsets, "open": again[bins] & (not final)})
+        return pd.DataFrame({"row": rows["row"], "length": lengths, "sequence_id": number, "offset": offsets,
+                             "open": again[bins] & (not final)})
 
     return packed
 
@@ -124,31 +125,39 @@ def packing_run(capacity: int, level: int, final: bool) -> Callable[[pd.DataFram
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, per_run: int = PIECES_PER_RUN) -> DataFrame:
     """Give every piece a sequence and a place in it.
 
-    ``pieces`` has ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``);
-    other columns are left out.  Returns those with ``sequence_id`` and
-    ``offset``; the pieces of a sequence follow one another without gaps.  An
-    empty table gives an empty result.  Repeated rows are packed each for
-    itself.
+    ``pieces`` has a column ``length`` (1 to ``capacity``).  Returns its rows
+    with ``sequence_id`` and ``offset`` added or replaced; the pieces of a
+    sequence follow one another without gaps.  An empty table gives an empty
+    result.  Repeated rows, and rows without ids, are packed each for itself.
     """
     spark = pieces.sparkSession
     folder = work_folder(spark, "packing")
-    left = pieces.select("doc_id", "piece", "length")
-    total = left.count()
-    schema = "doc_id bigint, piece int, length bigint, sequence_id bigint, offset bigint, open boolean"
-    runs, level, done = max(1, -(-total // per_run)), 0, []
+    # Rows are known by a number of their own, stored with them: ids may be null or repeated.
+    pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()) \
+        .write.parquet(f"{folder}/pieces")
+    stored = spark.read.parquet(f"{folder}/pieces")
+    left = stored.select(F.col("_row").alias("row"), F.col("length").cast("bigint").alias("length"))
+    runs, level, done = max(1, -(-left.count() // per_run)), 0, []
+    settle, final = False, runs == 1
     while True:
-        final = runs == 1
         # Lengths are dealt evenly: each run gets a like mixture of documents.
-        left.withColumn("run", F.pmod(F.xxhash64("doc_id", "piece", F.lit(level)), F.lit(runs)).cast("int")) \
-            .groupBy("run").applyInPandas(packing_run(capacity, level, final), schema).write.parquet(f"{folder}/{level}")
+        left.withColumn("run", F.pmod(F.xxhash64("row", F.lit(level)), F.lit(runs)).cast("int")) \
+            .groupBy("run").applyInPandas(
+                packing_run(capacity, level, settle, final),
+                "row bigint, length bigint, sequence_id bigint, offset bigint, open boolean") \
+            .write.parquet(f"{folder}/{level}")
         result = spark.read.parquet(f"{folder}/{level}")
-        done.append(result.where(~F.col("open")).drop("open"))
+        done.append(result.where(~F.col("open")).select(F.col("row").alias("_row"), "sequence_id", "offset"))
         if final:
             break
-        left = result.where("open").select("doc_id", "piece", "length")
-        runs = min(runs // 2, max(1, -(-left.count() // per_run)))
-        level += 1
+        left = result.where("open").select("row", "length")
+        fewer = max(1, -(-left.count() // per_run))
+        # Runs never grow beyond about ``per_run`` pieces.  Where half of them stay open, all but one
+        # sequence of each run are kept next time, gap or not; if even that leaves half, everything is.
+        many = 2 * fewer > runs
+        settle, final = many, fewer == 1 or many and settle
+        runs, level = fewer, level + 1
     packed_all = done[0]
     for one in done[1:]:
         packed_all = packed_all.unionByName(one)
-    return packed_all
+    return stored.join(packed_all, "_row").drop("_row")

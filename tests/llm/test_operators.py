@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sentimill.llm import (
     fingerprints, language_id, line_dedup, packing, piece_matching, simhash, token_ids, toxicity, vector_search, warc)
 
@@ -90,6 +91,20 @@ def test_packing_is_gapless_and_whole(spark, docs):
     assert packing.pack(pieces.limit(0), 64).count() == 0
 
 
+def test_packing_keeps_repeated_and_unnamed_rows(spark):
+    rows = [(None, 0, 30)] * 40 + [(1, 0, 20)] * 40 + [(2, 0, 64), (2, 1, 3)]
+    placed = packing.pack(spark.createDataFrame(rows, "doc_id bigint, piece int, length bigint"), 64, per_run=10).collect()
+    assert sorted((r.doc_id or 0, r.piece, r.length) for r in placed) == sorted((d or 0, p, n) for d, p, n in rows)
+    assert len({(r.sequence_id, r.offset) for r in placed}) == len(rows)
+
+
+def test_pipeline_keeps_a_repeated_document_once(spark):
+    text = "the same invented words in every one of these rows"
+    docs = spark.createDataFrame([(3, text), (3, text), (7, text), (8, "something else is said here, once")], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 8]
+
+
 def test_bound_never_exceeds_an_actual_packing():
     rng = np.random.default_rng(5)
     for _ in range(200):
