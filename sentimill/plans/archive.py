@@ -14,6 +14,7 @@ from ..operators import quality
 from ..operators.tokens import (boundary_tokenize, exact_query_terms, folded_query_terms,
                                 knn_tokens, nb_query_terms, nb_tokens, space_tokenize,
                                 training_documents)
+from ..sources.text_lines import read_numbered_lines
 from ..sources.tweet_lines import flagged_tweets, judge_lines, parse_tweet_lines
 from .common import scratch, tables, written
 
@@ -82,6 +83,12 @@ def ingest_lines(lines: DataFrame, out_folder: str) -> tuple[DataFrame, DataFram
     return written(valid, f"{out_folder}/valid"), written(quarantine, f"{out_folder}/quarantine")
 
 
+def ingest_files(spark: SparkSession, csv_paths, out_folder: str) -> tuple[DataFrame, DataFrame]:
+    """Parse archive CSV files (a folder, a glob or a list of paths) like landed
+    lines.  ``out_folder/valid`` then is an archive to train models on."""
+    return ingest_lines(read_numbered_lines(spark, csv_paths), out_folder)
+
+
 def tweet_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed tweet rows of the valid landed lines (quarantine written beside)."""
     (lines,) = tables(spark, data_dir, "tweet_lines")

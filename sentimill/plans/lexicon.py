@@ -13,6 +13,7 @@ from ..operators import naive_bayes as nb
 from ..operators.tokens import folded_query_terms, nb_query_terms, training_documents
 from ..sources.export import read_delimited, write_delimited
 from ..sources.lexicon_lines import parse_lexicon_lines
+from ..sources.text_lines import read_numbered_lines
 from .common import first_arrivals, scratch, tables, written
 
 
@@ -27,7 +28,19 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_and_save(spark: SparkSession, lines_path: str, lexicon_folder: str) -> DataFrame:
     """Build the merged lexicon from a table of raw list lines and write it,
     with the rejected lines, under ``lexicon_folder``."""
-    lexicon, rejected = lx.build_lexicon(spark.read.parquet(lines_path))
+    return save_lexicon(spark.read.parquet(lines_path), lexicon_folder)
+
+
+def build_from_files(spark: SparkSession, list_paths, lexicon_folder: str) -> DataFrame:
+    """Build and write the lexicon from tab-separated list files (a folder, a
+    glob or a list of paths); each list is named by its file."""
+    lines = read_numbered_lines(spark, list_paths).withColumnRenamed("file_name", "list_name")
+    return save_lexicon(lines, lexicon_folder)
+
+
+def save_lexicon(lines: DataFrame, lexicon_folder: str) -> DataFrame:
+    """Write the lexicon of raw list lines and, beside it, the rejected lines."""
+    lexicon, rejected = lx.build_lexicon(lines)
     written(rejected, f"{lexicon_folder}/rejected")
     return written(lexicon, f"{lexicon_folder}/lexicon")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OPTIONS = "options"
@@ -33,10 +34,13 @@ def save_tables(tables: dict[str, DataFrame], folder: str, options: dict | None
         write_options(spark, folder, options)
 
 
-def write_options(spark: SparkSession, folder: str, options: dict) -> None:
+def _options_table(spark: SparkSession, options: dict) -> DataFrame:
     schema = T.StructType([T.StructField("options_json", T.StringType(), False)])
-    spark.createDataFrame([(json.dumps(options, sort_keys=True),)], schema) \
-        .coalesce(1).write.mode("overwrite").parquet(f"{folder}/{OPTIONS}")
+    return spark.createDataFrame([(json.dumps(options, sort_keys=True),)], schema).coalesce(1)
+
+
+def write_options(spark: SparkSession, folder: str, options: dict) -> None:
+    _options_table(spark, options).write.mode("overwrite").parquet(f"{folder}/{OPTIONS}")
 
 
 def read_options(spark: SparkSession, folder: str) -> dict:
@@ -44,5 +48,32 @@ def read_options(spark: SparkSession, folder: str) -> dict:
     return json.loads(row["options_json"]) if row else {}
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def read_pointer(spark: SparkSession, folder: str) -> dict | None:
+    """What the newest complete pointer under ``folder`` says, or None before
+    the first.  A pointer that cannot be read is an error."""
+    number, options = _newest_pointer(spark, folder)
+    return json.loads(options) if number else None
+
+
+def write_pointer(spark: SparkSession, folder: str, options: dict) -> None:
+    """Put a new pointer in force.  Older ones stay, so a stop while it is
+    written leaves the one before it in force."""
+    number, _ = _newest_pointer(spark, folder)
+    _options_table(spark, options).write.mode("overwrite").parquet(f"{folder}/pointer={number + 1}")
+
+
+def _newest_pointer(spark: SparkSession, folder: str) -> tuple[int, str]:
+    if not folder_exists(spark, folder):
+        return 0, ""
+    row = spark.read.schema("options_json string, pointer int").parquet(folder) \
+        .agg(F.max(F.struct("pointer", "options_json")).alias("newest")).first()
+    return tuple(row["newest"]) if row["newest"] else (0, "")
+
+
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}")
