@@ -11,10 +11,11 @@ from sentimill.operators import file_search as fs
 from sentimill.operators import knn
 from sentimill.operators import lexicon as lx
 from sentimill.operators import maxent as me
+from sentimill.operators import maxent_conjugate
 from sentimill.operators import naive_bayes as nb
 from sentimill.operators.tokens import folded_query_terms, nb_query_terms
 
-from .fixtures import as_dict, requests_df, stop_df, tweets_df
+from .fixtures import TWEETS, as_dict, requests_df, stop_df, tweets_df
 
 
 def test_naive_bayes_statistics(spark):
@@ -195,6 +196,22 @@ def test_maxent_trains_until_gain_is_small(spark, tmp_path):
     assert gains[-1] < 0.1 and all(g >= 0.1 for g in gains[:-1]) and len(gains) > 1
 
 
+def test_one_long_document_does_not_end_training(spark, tmp_path):
+    # An invented document of 2,000 words, next to short ones.
+    long = (8, 2, "Tue May 05 10:00:08 PDT 2009", "NO_QUERY", "u8", "filler " * 2000)
+    tweets = tweets_df(spark, [*TWEETS, long])
+    for name, rows in (("short", tweets.where("tweet_id < 8")), ("long", tweets)):
+        docs, counts = me.gis_counts(rows, stop_df(spark))
+        res = maxent_conjugate.train_until_settled(docs, counts, str(tmp_path / name), 1e-3)
+        values = [v for _, v in res.trace]
+        assert values[0] == pytest.approx(me.uniform_loglik(docs.count()))
+        assert all(b >= a for a, b in zip(values, values[1:]))
+        # All documents with words can be told apart; the one without stays uniform.
+        assert values[-1] == pytest.approx(me.uniform_loglik(1), abs=0.01)
+    again = maxent_conjugate.train_until_settled(docs, counts, str(tmp_path / "long"), 1e-3)
+    assert again.trace == res.trace and again.weights.count() == res.weights.count() > 0
+
+
 def test_indicative_terms(spark):
     model = nb.train(tweets_df(spark), stop_df(spark))
     rows = nb.indicative_terms(model, per_class=2).collect()
