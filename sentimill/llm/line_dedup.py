@@ -33,11 +33,11 @@ def line_key(line: Column) -> Column:
 
 
 def line_hashes(docs: DataFrame, id_col: str, text_col: str, min_length: int) -> DataFrame:
-    """``id_col``, ``line`` (from 0) and a 128-bit hash of the key, for every
-    line whose key has at least ``min_length`` characters."""
-    return docs.select(id_col, F.posexplode(F.split(text_col, "\n")).alias("line", "text")) \
-        .select(id_col, "line", line_key(F.col("text")).alias("key")).where(F.length("key") >= min_length) \
-        .select(id_col, "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+    """``id_col``, ``_row``, ``line`` (from 0) and a 128-bit hash of the key, for
+    every line whose key has at least ``min_length`` characters."""
+    return docs.select(id_col, "_row", F.posexplode(F.split(text_col, "\n")).alias("line", "text")) \
+        .select(id_col, "_row", "line", line_key(F.col("text")).alias("key")).where(F.length("key") >= min_length) \
+        .select(id_col, "_row", "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
 
 
 class LineRuns:
@@ -94,12 +94,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     replaced.  Lines are the same if their keys are (see ``line_key``); lines
     with shorter keys always stay, and so do repeats within the document that
     keeps the line.  Null text counts as one empty line.  Rows with the same id
-    are one document; a null id comes after all others.  Documents are taken in
+    are one document, whose texts may differ; rows with a null id are documents of
+    their own and come after all others.  Documents are taken in
     ``batches`` id ranges of like size, in ascending order.
     """
     spark = docs.sparkSession
     folder = work_folder(spark, "line-dedup")
-    docs = docs.withColumn(text_col, F.coalesce(text_col, F.lit("")))
+    # Lines are dropped by a number stored with each row: ids may be null or repeated.
+    docs.drop("n_lines", "n_dropped").withColumn(text_col, F.coalesce(text_col, F.lit(""))) \
+        .withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    docs = spark.read.parquet(f"{folder}/documents")
+    unnamed = F.when(F.col(id_col).isNull(), F.col("_row"))
     runs = LineRuns(spark, f"{folder}/runs")
     shares = [i / batches for i in range(1, batches)]
     bounds = (docs.agg(F.percentile_approx(id_col, shares, 1000)).first()[0] or []) if shares else []
@@ -112,21 +117,23 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         line_hashes(docs.where(within), id_col, text_col, min_length).write.parquet(f"{place}/lines")
         lines = spark.read.parquet(f"{place}/lines")
         runs.compact()
-        new = runs.add(runs.unseen(lines.groupBy(*HASH).agg(F.min(id_col).alias("owner"))))
+        first = lines.groupBy(*HASH).agg(F.min(id_col).alias("owner"), F.min(unnamed).alias("owner_row"))
+        new = runs.add(runs.unseen(first))
         # A line stays in the document that brought it; joined with the owner, a line of many documents is no hot key.
-        new = new.select(F.col("h1").alias("o1"), F.col("h2").alias("o2"), "owner")
+        new = new.select(F.col("h1").alias("o1"), F.col("h2").alias("o2"), "owner",
+                         F.when(F.col("owner").isNull(), F.col("owner_row")).alias("owner_row"))
         lines.join(new, (F.col("h1") == F.col("o1")) & (F.col("h2") == F.col("o2"))
-                   & F.col(id_col).eqNullSafe(F.col("owner")), "left_anti") \
-            .groupBy(id_col).agg(F.collect_set("line").alias("gone")).write.parquet(f"{folder}/dropped/batch={number}")
+                   & F.col(id_col).eqNullSafe(F.col("owner")) & unnamed.eqNullSafe(F.col("owner_row")), "left_anti") \
+            .groupBy("_row").agg(F.collect_set("line").alias("gone")).write.parquet(f"{folder}/dropped/batch={number}")
     runs.close()
-    dropped = spark.read.parquet(f"{folder}/dropped").select(F.col(id_col).alias("_id"), "gone")
+    dropped = spark.read.parquet(f"{folder}/dropped").select("_row", "gone")
     lines = F.split(text_col, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
     rest = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
     # Merged at every size: with a broadcast, small inputs would say nothing about what large ones move.
-    return docs.drop("n_lines", "n_dropped").join(dropped.hint("merge"), F.col(id_col).eqNullSafe(F.col("_id")), "left") \
+    return docs.join(dropped.hint("merge"), "_row", "left") \
         .withColumn("_lines", F.when(F.col("gone").isNotNull(), lines)) \
         .withColumn("n_lines", F.size(lines).cast("bigint")) \
         .withColumn("n_dropped", F.coalesce(F.size("gone"), F.lit(0)).cast("bigint")) \
         .withColumn(text_col, F.when(F.col("gone").isNotNull(), rest).otherwise(F.col(text_col))) \
-        .drop("_id", "gone", "_lines")
+        .drop("_row", "gone", "_lines")

@@ -181,6 +181,17 @@ def test_line_dedup_equals_plain_version(spark):
     assert line_dedup.drop_repeated_lines(frame.drop("gone").limit(0)).count() == 0
 
 
+def test_line_dedup_keeps_rows_that_share_an_id_apart(spark):
+    # Invented lines; only the ones that say so are repeated.
+    rows = [(1, "a repeated line\nfirst of its kind"), (None, "only in the second\na repeated line"),
+            (None, "only in the third\nalso in the third alone\nshared by unnamed rows"), (None, "shared by unnamed rows"),
+            (5, "a repeated line\nfifth, first text"), (5, "fifth, second text\na repeated line")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCS).coalesce(1), batches=2).collect()
+    assert sorted((r.doc_id or 0, r.n_lines, r.n_dropped, r.text) for r in found) == sorted([
+        (1, 2, 0, rows[0][1]), (0, 2, 1, "only in the second"), (0, 3, 0, rows[2][1]), (0, 1, 1, ""),
+        (5, 2, 1, "fifth, first text"), (5, 2, 1, "fifth, second text")])
+
+
 def test_language_and_toxicity_on_held_out_rows(spark):
     rng = random.Random(6)
     # Made-up languages and a made-up insult; real words would do as well.
