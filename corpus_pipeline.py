@@ -19,8 +19,10 @@ from sentimill.session import read_table, work_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; the others keep their ``lang``."""
+    """Drop only documents whose text is null or has no letter; the others keep their ``lang``."""
     known = language_id.learn_filter(docs)
+    if not known.languages:
+        return docs.where(F.col("text").rlike(language_id.LETTER))
     return language_id.identify(docs, known).where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 

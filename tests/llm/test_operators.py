@@ -105,6 +105,12 @@ def test_pipeline_keeps_a_repeated_document_once(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 8]
 
 
+def test_pipeline_keeps_texts_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [1]
+
+
 def test_bound_never_exceeds_an_actual_packing():
     rng = np.random.default_rng(5)
     for _ in range(200):
