@@ -41,10 +41,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    A document that comes in several rows with the same id and text stays once.
+    One row of each group stays, also where ids are repeated or null; null ids come last.
     """
-    kept = simhash.near_duplicate_groups(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    folder = work_folder(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = simhash.near_duplicate_groups(rows, id_col="_row").join(rows.select("_row", "doc_id"), "_row") \
+        .groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -105,6 +105,14 @@ def test_pipeline_keeps_a_repeated_document_once(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 8]
 
 
+def test_pipeline_keeps_one_of_near_duplicates_without_ids(spark):
+    # Invented texts; they differ in letter case and white space only, so their fingerprints are equal.
+    first, second = "some invented words that come again", "other words that were made up here"
+    rows = [(None, first), (None, first.upper()), (None, second), (4, second + " ")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, DOCS).coalesce(1), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, first), (4, second + " ")]
+
+
 def test_pipeline_keeps_texts_when_no_language_is_known(spark):
     rows = [(1, "some words", None), (2, "12 !", None), (3, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
