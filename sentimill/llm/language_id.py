@@ -1,6 +1,7 @@
 """Language identification with a bit-sliced n-gram filter.
 
-The filter is a Bloom filter whose cells are bit masks, one bit per language.
+The filter is a Bloom filter whose cells are bit masks, one bit per language,
+in as many 64-bit words as the languages need.
 Looking an n-gram up reads a few cells and combines them, which tells all
 languages that have the n-gram at once.  A text's language is the one that has
 most of its n-grams, after correcting for cells that are set by chance.
@@ -22,7 +23,7 @@ UNKNOWN = "und"
 GRAM = 5
 GRAMS_PER_LANGUAGE = 6000
 TRAINING_DOCUMENTS = 1500
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 CELLS = 1 << 18
 PROBES = 4
 LETTER = r"\p{L}"
@@ -49,19 +50,20 @@ def grams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 @dataclass
 class LanguageFilter:
-    """``cells`` holds a mask per cell; bit i stands for ``languages[i]``."""
+    """``cells[w]`` holds word w of every cell's mask; bit b of it stands for
+    ``languages[64 * w + b]``."""
 
     languages: list[str]
     cells: np.ndarray
 
     @classmethod
-    def build(cls, learned: list[tuple[str, int]]) -> LanguageFilter:
-        languages = sorted({lang for lang, _ in learned})
-        cells = np.zeros(CELLS, np.uint64)
-        for bit, lang in enumerate(languages):
-            own = np.array([g for name, g in learned if name == lang], np.int64).view(np.uint64)
-            for place in cls._places(own):
-                cells[place] |= np.uint64(1 << bit)
+    def build(cls, learned: dict[str, np.ndarray]) -> LanguageFilter:
+        languages = sorted(learned)
+        cells = np.zeros((-(-len(languages) // WORD_BITS), CELLS), np.uint64)
+        for number, lang in enumerate(languages):
+            word, bit = divmod(number, WORD_BITS)
+            for place in cls._places(learned[lang].view(np.uint64)):
+                cells[word][place] |= np.uint64(1 << bit)
         return cls(languages, cells)
 
     @staticmethod
@@ -74,16 +76,19 @@ class LanguageFilter:
         """For every text and language, the share of the text's n-grams that
         the language has, less what chance hits add."""
         found, begins = grams(data, starts)
-        masks = np.full(len(found), np.uint64(2**64 - 1))
-        for place in self._places(found):
-            masks &= self.cells[place]
+        places = list(self._places(found))
         total = np.maximum(np.diff(begins), 1)
         shares = np.zeros((len(starts) - 1, len(self.languages)))
-        for bit in range(len(self.languages)):
-            one = np.uint64(1 << bit)
-            chance = np.mean(self.cells & one != 0) ** PROBES
-            sums = np.concatenate([[0], np.cumsum(masks & one != 0)])
-            shares[:, bit] = (np.diff(sums[begins]) / total - chance) / (1 - chance)
+        for word, cells in enumerate(self.cells):
+            masks = np.full(len(found), np.uint64(2**64 - 1))
+            for place in places:
+                masks &= cells[place]
+            first = word * WORD_BITS
+            for bit in range(min(WORD_BITS, len(self.languages) - first)):
+                one = np.uint64(1 << bit)
+                chance = np.mean(cells & one != 0) ** PROBES
+                sums = np.concatenate([[0], np.cumsum(masks & one != 0)])
+                shares[:, first + bit] = (np.diff(sums[begins]) / total - chance) / (1 - chance)
         return np.clip(shares, 0, 1)
 
 
@@ -97,8 +102,8 @@ def learn_filter(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Fit the filter on at most ``per_language`` documents of each language.
 
     Rows without text or language, and held-out ones, are not learned from.
-    The most frequent ``GRAMS_PER_LANGUAGE`` n-grams of each of the (at most
-    64, most frequent) languages go into the filter.
+    The most frequent ``GRAMS_PER_LANGUAGE`` n-grams of every language go into
+    the filter.
     """
     usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()
                         & F.coalesce(~held_out(id_col), F.lit(False)))
@@ -128,9 +133,9 @@ def learn_filter(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     best = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))) \
         .where(F.col("rank") <= GRAMS_PER_LANGUAGE)
-    rows = best.orderBy("rank", F.desc("n")).limit(GRAMS_PER_LANGUAGE * MAX_LANGUAGES).toPandas()
-    kept = set(rows["lang"].drop_duplicates()[:MAX_LANGUAGES])
-    return LanguageFilter.build([(lang, gram) for lang, gram in zip(rows["lang"], rows["gram"]) if lang in kept])
+    learned = best.groupBy("lang").agg(F.collect_list("gram").alias("grams")).toArrow()
+    return LanguageFilter.build({lang.as_py(): grams.values.to_numpy()
+                                 for lang, grams in zip(learned.column("lang"), learned.column("grams"))})
 
 
 def identify(docs: DataFrame, known: LanguageFilter, text_col: str = "text") -> DataFrame:

@@ -206,6 +206,17 @@ def test_line_dedup_keeps_rows_that_share_an_id_apart(spark):
         (5, 2, 1, "fifth, first text"), (5, 2, 1, "fifth, second text")])
 
 
+def test_every_language_is_learned(spark):
+    # 150 made-up languages of one word each.
+    letters = "abcdefghijklm"
+    words = [(a + b + b) * 4 for a in letters for b in letters if a != b][:150]
+    rows = [(i, " ".join([words[i % 150]] * 5), f"l{i % 150:03d}") for i in range(1500)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    known = language_id.learn_filter(frame)
+    assert len(known.languages) == 150
+    assert language_id.identify(frame, known).where("lang_pred != lang").count() == 0
+
+
 def test_language_and_toxicity_on_held_out_rows(spark):
     rng = random.Random(6)
     # Made-up languages and a made-up insult; real words would do as well.
