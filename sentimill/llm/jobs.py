@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ..session import read_table, work_folder
 from . import (
-    fingerprints, language_id, line_dedup, packing, piece_matching, simhash, token_ids, toxicity, vector_search, warc)
+    fingerprints, language_id, line_dedup, packing, piece_matching, simhash, token_ids, toxicity, url_filter,
+    vector_search, warc)
+from .url_filter import ALLOW, BLOCK, UrlRule
 
 
 def tokenizer_file(name: str) -> str:
@@ -105,3 +107,36 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
                                            tokenizer_file("piece_bpe_32k.model")) \
         .select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"),
                 F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+URL_RULES = [
+    UrlRule(ALLOW, "com", "/"),
+    UrlRule(BLOCK, "example.com", "/en/"),
+    UrlRule(ALLOW, "www.example.com", "/en/"),
+    UrlRule(BLOCK, "net", "/es/"),
+    UrlRule(BLOCK, "net", "/fr/"),
+]
+
+# The same judgement for DuckDB.
+JUDGED_URLS_SQL = r"""
+WITH rules(verdict, host, path) AS (VALUES
+    ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+    ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
+parts AS (
+    SELECT page_id,
+        translate(coalesce(regexp_extract(url, '(?s)^.*?://([^/?#]*)', 1), ''),
+                  'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+        coalesce(regexp_extract(url, '(?s)^.*?://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages)
+SELECT p.page_id, p.host, p.path, arg_max(r.host || r.path, length(r.host || r.path)) AS rule,
+    coalesce(arg_max(r.verdict, length(r.host || r.path)), 'allow') AS verdict
+FROM (SELECT row_number() OVER () AS n, * FROM parts) p
+LEFT JOIN rules r ON (p.host = r.host OR ends_with(p.host, '.' || r.host)) AND starts_with(p.path, r.path)
+GROUP BY p.n, p.page_id, p.host, p.path
+"""
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's address by ``URL_RULES``; addresses without a rule are allowed."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES) \
+        .select("page_id", "host", "path", "rule", "verdict")
