@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluation, knn
 from ..operators.file_search import build_index as build_file_index
-from ..operators.knn_blocks import classify_many
+from ..operators.knn_blocks import blocked, classify_many, saved_blocks
 from ..operators.tfidf import document_frequency, idf, tfidf_postings, with_log_tf
 from ..operators.tokens import (folded_query_terms, space_tokenize, text_query_terms,
                                 training_documents)
@@ -149,15 +149,41 @@ def knn_classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                           knn.DEFAULT_K, f"{folder}/predictions")
 
 
-def knn_classify_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+def _incoming_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """First arrivals and their query terms, keyed by ``query_id`` (the index has a tweet_id of its own)."""
     (incoming,) = tables(spark, data_dir, "incoming_tweets")
-    # The query key is renamed: the index has its own tweet_id column.
     first = first_arrivals(incoming).select(F.col("tweet_id").alias("query_id"), "text")
-    qterms = text_query_terms(first, "query_id", distinct=True)
-    pred = classify_many(_index(spark, data_dir), qterms, first, "query_id")
+    return first, text_query_terms(first, "query_id", distinct=True)
+
+
+def knn_classify_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify every incoming tweet by its nearest labelled tweets."""
+    first, qterms = _incoming_queries(spark, data_dir)
+    pred = classify_many(blocked(_index(spark, data_dir)), qterms, first, "query_id")
     return pred.select(F.col("query_id").alias("tweet_id"), "label", "vote")
 
 
+def knn_classify_incoming_pruned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same from a saved index, telling which tweets needed the full search.
+
+    Predictions and a one-row report with the share of such tweets are written
+    beside the index.
+    """
+    folder = scratch(spark, "knn-incoming")
+    build_and_save_index(spark, f"{data_dir}/tweets.parquet", f"{data_dir}/stop_terms.parquet", f"{folder}/index")
+    first, qterms = _incoming_queries(spark, data_dir)
+    pred = written(classify_many(saved_blocks(spark, f"{folder}/index"), qterms, first, "query_id")
+                   .withColumnRenamed("query_id", "tweet_id"), f"{folder}/predictions")
+    written(full_search_report(pred), f"{folder}/report")
+    return pred.select("tweet_id", "label", "vote", "full_search")
+
+
+def full_search_report(predictions: DataFrame) -> DataFrame:
+    """(tweets, full_searches, share) of a table of predictions."""
+    return predictions.agg(F.count(F.lit(1)).alias("tweets"), F.count_if("full_search").alias("full_searches")) \
+        .withColumn("share", F.try_divide("full_searches", "tweets"))
+
+
 def holdout_documents(tweets: DataFrame):
     """(train tweets, test documents keyed by ``doc``) of the archive split."""
     docs = training_documents(tweets)
@@ -171,7 +197,7 @@ def knn_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = holdout_documents(tweets)
     idx = knn.build_index(train, stop)
     qterms = text_query_terms(test, "doc", distinct=True)
-    pred = classify_many(idx, qterms, test, "doc")
+    pred = classify_many(blocked(idx), qterms, test, "doc")
     pairs = test.select("doc", F.col("label").alias("actual")).join(pred.select("doc", "label"), "doc")
     return evaluation.confusion(pairs, "actual", "label")
 
