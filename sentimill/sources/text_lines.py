@@ -13,26 +13,16 @@ def plain_name(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, paths) -> DataFrame:
-    """``file_name`` (the base name) and ``line`` of every line.
-
-    Only line feeds end a line; a carriage return before one stays.  Large
-    files are split over tasks.
-    """
-    return spark.read.option("lineSep", "\n").text(paths) \
-        .select(plain_name(F.col("_metadata.file_name")).alias("file_name"), F.col("value").alias("line"))
-
-
 def read_numbered_lines(spark: SparkSession, paths) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line`` of every line.
+    """``file_name`` (the base name), ``line_no`` (from 1) and ``line`` of every line.
 
-    A file may be read by many tasks.  Each numbers the lines of its splits,
+    A line ends with a line feed, a carriage return or both.  A file may be read by many tasks.  Each numbers the lines of its splits,
     and a small table with one row per split tells how many lines of the file
     come before.  The lines are stored once in between, so that both parts see
     the same splits.
     """
     folder = work_folder(spark, "lines")
-    spark.read.option("lineSep", "\n").text(paths).select(
+    spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("path"), plain_name(F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("line")).write.parquet(folder)

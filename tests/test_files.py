@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sentimill.operators import file_search as fs
 from sentimill.plans import archive, file_search, lexicon, naive_bayes
+from sentimill.sources import corpus
 from sentimill.sources.models import read_pointer, write_pointer
 from sentimill.sources.text_lines import read_numbered_lines
 
@@ -21,7 +22,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     # Made-up files of which one is read in many splits.
     long = [f"line {i} " + "x" * (i % 90) for i in range(2000)]
     (tmp_path / "a long one.txt").write_text("\n".join(long))
-    (tmp_path / "b.txt").write_bytes(b"first\r\n\nthird\n")
+    (tmp_path / "b.txt").write_bytes(b"first\r\n\nthird\rfourth\n\r\r\n")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
     try:
@@ -29,7 +30,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     expected = {("a long one.txt", i + 1): line for i, line in enumerate(long)}
-    expected |= {("b.txt", 1): "first\r", ("b.txt", 2): "", ("b.txt", 3): "third"}
+    expected |= {("b.txt", i): line for i, line in enumerate(["first", "", "third", "fourth", "", ""], 1)}
     assert found == expected
 
 
@@ -59,17 +60,32 @@ def test_list_files_build_the_same_lexicon(spark, data_root, odd, tmp_path):
 
 
 def test_text_files_build_the_same_index(spark, tmp_path):
-    texts = {"a.txt": "cat cat dog ...\n... end", "b.txt": "dog, Cat\r\ncat", "c d.txt": "", "e+f %.txt": "\n\n- x\n"}
-    (tmp_path / "texts").mkdir()
+    texts = {"a.txt": "cat cat dog ...\n... end", "b/b.txt": "dog, Cat\r\ncat", "c d.txt": "", "b/e+f %.txt": "\n\n- x\n",
+             "_hidden/.one": "dog\r... cat", "b/_two": "dog ...", "_hidden/deeper/a.txt": "cat", ".empty": ""}
     for name, text in texts.items():
+        (tmp_path / "texts" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "texts" / name).write_bytes(text.encode())
     built = file_search.build_from_files(spark, str(tmp_path / "texts"), str(tmp_path / "index"))
-    table = fs.build_index(spark.createDataFrame(list(texts.items()), "file_name string, content string"))
-    assert built.n_docs == table.n_docs == 4
+    table = fs.build_index(spark.createDataFrame([(name.split("/")[-1], text) for name, text in texts.items()],
+                                                 "file_name string, content string"))
+    assert built.n_docs == table.n_docs == 8
     rounded = F.round("tfidf", 9)
     assert rows(built.postings.withColumn("tfidf", rounded)) == rows(table.postings.withColumn("tfidf", rounded))
 
 
+def test_pieces_are_whole_lines(spark, tmp_path):
+    # A made-up text with all line ends, cut at every few bytes.
+    text = "one\r\ntwo\rthree\n\n\r\r\nfour é five" + "\rx" * 40 + "\r\n"
+    (tmp_path / "t.txt").write_bytes(text.encode())
+    files = corpus.list_files(spark, str(tmp_path))
+    for size in (1, 2, 3, 7, 1000):
+        pieces = [r["content"] for r in corpus.read_pieces(files, size).orderBy("start").collect()]
+        assert "".join(pieces) == text
+        assert all(a[-1] in "\r\n" and not (a[-1] == "\r" and b[0] == "\n") for a, b in zip(pieces, pieces[1:]))
+    with pytest.raises(Exception, match="FileNotFound"):
+        corpus.list_files(spark, str(tmp_path / "missing"))
+
+
 def test_pointer_moves_only_when_complete(spark, tmp_path):
     folder = str(tmp_path / "current")
     assert read_pointer(spark, folder) is None
