@@ -26,6 +26,8 @@ BOUNDARY_PATTERN = (r"[\p{L}\p{Nd}_]+"
 # inner hyphens or apostrophes ("can't", "well-known").  Possessive, so that a
 # text of thousands of joined parts needs no deep recursion.
 LEXICON_WORD_PATTERN = r"[\p{L}\p{Nd}]++(?:['-][\p{L}\p{Nd}]++)*+"
+# An account or hashtag: its sign with the letters, digits and underscores after it.
+TARGET_PATTERN = r"[@#][\p{L}\p{Nd}_]+"
 # White space at either end of a string.
 EDGE_SPACE_PATTERN = r"^\s+|\s+$"
 
@@ -34,11 +36,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_links(text) -> Column:
+    """Delete links, in one left-to-right pass."""
+    return F.regexp_replace(F.regexp_replace(_col(text), LINE_BREAK_PATTERN, " "), URL_PATTERN, "")
+
+
 def strip_links_and_mentions(text) -> Column:
     """Delete links, then @mentions (one left-to-right pass per pattern)."""
-    t = F.regexp_replace(_col(text), LINE_BREAK_PATTERN, " ")
-    t = F.regexp_replace(t, URL_PATTERN, "")
-    return F.regexp_replace(t, MENTION_PATTERN, "")
+    return F.regexp_replace(strip_links(text), MENTION_PATTERN, "")
+
+
+def mentioned_targets(text) -> Column:
+    """Distinct @accounts and #hashtags of a text, lower-cased; a hashtag needs a letter.  Null text has none."""
+    found = F.regexp_extract_all(strip_links(text), F.lit(TARGET_PATTERN), 0)
+    named = F.filter(found, lambda t: t.startswith("@") | t.rlike(r"\p{L}"))
+    return F.array_distinct(F.transform(named, F.lower))
 
 
 def clean_text(text) -> Column:

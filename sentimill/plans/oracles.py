@@ -84,10 +84,10 @@ SELECT request_id, term, count(*) AS qtf FROM (
 ) WHERE term <> '' GROUP BY ALL"""
 
 
-def nb_model(tokens: str) -> str:
+def nb_model(tokens: str, docs: str = DOCS) -> str:
     return f"""
 WITH toks AS ({tokens}),
-docs AS ({DOCS}),
+docs AS ({docs}),
 cls AS (SELECT * FROM (VALUES (0), (2), (4)) t(label)),
 nd AS (SELECT label, count(*) AS n_docs FROM docs GROUP BY label),
 nt AS (SELECT label, count(*) AS n_tokens FROM toks GROUP BY label),
@@ -406,7 +406,90 @@ MAXENT_PROBABILITIES = f"""{gis_sql(DOCS)}
 SELECT d.tweet_id, d.label, cls.c AS class, coalesce(p.p, 1.0 / 3) AS prob
 FROM gdocs d CROSS JOIN cls LEFT JOIN p5 p ON p.tweet_id = d.tweet_id AND p.label = d.label AND p.c = cls.c"""
 
+def unseen_fold(fold: int) -> str:
+    """The documents of a fold that the model of the other four contradicts."""
+    others = f"tweet_id % 5 <> {fold}"
+    return f"""{nb_model(f"SELECT * FROM ({NOCASE_TOKENS}) WHERE {others}", f"SELECT * FROM ({DOCS}) WHERE {others}")},
+test AS (SELECT * FROM ({DOCS}) WHERE tweet_id % 5 = {fold}),
+q AS (SELECT tweet_id, label AS own, text, term, count(*) AS qtf FROM (
+        SELECT *, lower(unnest(string_split({clean_sql('text')}, ' '))) AS term FROM test) WHERE term <> '' GROUP BY ALL),
+sc AS (SELECT tweet_id, own, text, label, ln(prior) + sum(qtf * ln(prob)) AS score
+       FROM q JOIN lik USING (term) JOIN stats USING (label) WHERE prior > 0 GROUP BY tweet_id, own, text, label, prior),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY tweet_id, own, text ORDER BY round(score, 9) DESC, label) AS r,
+                  max(CASE WHEN label = own THEN score END) OVER (PARTITION BY tweet_id, own, text) AS own_score FROM sc)
+SELECT tweet_id, own AS label, text, label AS predicted, score - own_score AS margin FROM ranked
+WHERE r = 1 AND (own_score IS NULL OR score - own_score > 0.000001)"""
+
+
+NB_HOLDOUT = f"""{nb_model(f"SELECT * FROM ({NOCASE_TOKENS}) WHERE tweet_id % 5 <> 0", TRAIN_DOCS)},
+test AS (SELECT row_number() OVER () AS id, * FROM ({TEST_DOCS})),
+q AS (SELECT id, term, count(*) AS qtf FROM (
+        SELECT id, lower(unnest(string_split({clean_sql('text')}, ' '))) AS term FROM test) WHERE term <> '' GROUP BY ALL),
+sc AS (SELECT id, label, ln(prior) + sum(qtf * ln(prob)) AS score
+       FROM q JOIN lik USING (term) JOIN stats USING (label) GROUP BY id, label, prior),
+best AS (SELECT id, label FROM sc QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(score, 9) DESC, label) = 1)
+SELECT t.label AS actual, coalesce(b.label, -1) AS predicted, count(*) AS n
+FROM test t LEFT JOIN best b USING (id) GROUP BY ALL"""
+
+KNN_HOLDOUT = f"""
+WITH tf AS (SELECT tweet_id, label, term, count(*) AS tf FROM ({EXACT_TOKENS}) WHERE tweet_id % 5 <> 0 GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+idx AS (SELECT lower(term) AS term, tweet_id, label,
+               (1 + log10(tf)) * log10(1 + ((SELECT count(*) FROM ({TRAIN_DOCS})) // df)) AS w FROM tf JOIN df USING (term)),
+test AS (SELECT row_number() OVER () AS id, * FROM ({TEST_DOCS})),
+q AS (SELECT DISTINCT id, term FROM (
+        SELECT id, lower(unnest(string_split({clean_sql('text')}, ' '))) AS term FROM test) WHERE term <> ''),
+sc AS (SELECT id, tweet_id, label, sum(w) AS score FROM q JOIN idx USING (term) GROUP BY ALL),
+top AS (SELECT * FROM sc
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(score, 9) DESC, tweet_id, label) <= 30),
+v AS (SELECT id, label, sum(score) AS vote FROM top GROUP BY ALL),
+best AS (SELECT id, label FROM v QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(vote, 9) DESC, label) = 1)
+SELECT t.label AS actual, coalesce(b.label, -1) AS predicted, count(*) AS n
+FROM test t LEFT JOIN best b USING (id) GROUP BY ALL"""
+
+LEXICON_HOLDOUT = f"""
+SELECT label AS actual, CASE sentiment WHEN 'negative' THEN 0 WHEN 'neutral' THEN 2 WHEN 'positive' THEN 4 ELSE -1 END
+       AS predicted, count(*) AS n
+FROM ({lexicon_scored(TEST_DOCS, ["tweet_id", "label", "text"])}) GROUP BY ALL"""
+
+SCORECARD = f"""
+WITH cells AS (
+  SELECT 'nb' AS family, * FROM ({NB_HOLDOUT}) UNION ALL SELECT 'knn', * FROM ({KNN_HOLDOUT})
+  UNION ALL SELECT 'maxent', * FROM ({MAXENT_HOLDOUT}) UNION ALL SELECT 'lexicon', * FROM ({LEXICON_HOLDOUT})),
+sums AS (
+  SELECT f.family, c.label, coalesce(sum(n) FILTER (WHERE actual = c.label), 0)::BIGINT AS support,
+         coalesce(sum(n) FILTER (WHERE predicted = c.label), 0)::BIGINT AS predicted,
+         coalesce(sum(n) FILTER (WHERE actual = c.label AND predicted = c.label), 0)::BIGINT AS correct
+  FROM (VALUES ('nb'), ('knn'), ('maxent'), ('lexicon')) f(family) CROSS JOIN (VALUES (0), (2), (4)) c(label)
+  LEFT JOIN cells USING (family) GROUP BY ALL)
+SELECT *, correct / nullif(predicted, 0) AS precision, correct / nullif(support, 0) AS recall,
+       2 * correct / nullif(support + predicted, 0) AS f1 FROM sums"""
+
+RETRAIN_IMPACT = f"""
+WITH merged AS ({UPSERT})
+SELECT tweet_id, o.label AS old_label, n.label AS new_label
+FROM ({INCOMING_NB}) o JOIN ({INCOMING_NB.replace("FROM tweets ", "FROM merged ")}) n USING (tweet_id)
+WHERE o.label <> n.label"""
+
+WEEKLY_MENTIONS = f"""
+WITH links AS (SELECT tweet_id, CAST(date_trunc('week', timezone('UTC', event_ts)) AS DATE) AS week,
+  regexp_replace(regexp_replace(text, '[\\t\\r\\n]', ' ', 'g'), {_lit(URL_PATTERN)}, '', 'g') AS text
+  FROM ({FIRST_ARRIVALS})),
+targets AS (SELECT DISTINCT tweet_id, week, lower(target) AS target FROM (
+  SELECT tweet_id, week, unnest(regexp_extract_all(text, '[@#][\\p{{L}}\\p{{Nd}}_]+')) AS target FROM links)
+  WHERE target LIKE '@%' OR regexp_matches(target, '\\p{{L}}'))
+SELECT week, target, count(*) AS tweets, count(*) FILTER (WHERE label = 0) AS negative,
+       count(*) FILTER (WHERE label = 2) AS neutral, count(*) FILTER (WHERE label = 4) AS positive,
+       count(*) FILTER (WHERE label = -1) AS unknown
+FROM targets JOIN ({INCOMING_NB}) USING (tweet_id) GROUP BY week, target"""
+
 ORACLES = {
+    "classifier_scorecard": SCORECARD,
+    "nb_holdout_confusion": NB_HOLDOUT,
+    "knn_holdout_confusion": KNN_HOLDOUT,
+    "nb_label_review": " UNION ALL ".join(f"SELECT * FROM ({unseen_fold(fold)})" for fold in range(5)),
+    "nb_retrain_impact": RETRAIN_IMPACT,
+    "mention_sentiment_weekly": WEEKLY_MENTIONS,
     "maxent_train": f"{gis_sql(DOCS)} SELECT term, c AS label, w AS weight FROM w5",
     "maxent_loglik_trace": f"{gis_sql(DOCS)} " + " UNION ALL ".join(
         f"SELECT CAST({r} AS INTEGER) AS round, ll AS loglik FROM ll{r}" for r in range(6)),
