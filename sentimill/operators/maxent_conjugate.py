@@ -69,8 +69,11 @@ def _directed(state: DataFrame, classes) -> DataFrame:
 
 
 def train_until_settled(docs: DataFrame, counts: DataFrame, folder: str, tol: float, classes=CLASSES) -> me.GisResult:
-    """Train until a round gains less than ``tol`` times the magnitude of the
-    log-likelihood, however many rounds that takes.
+    """Train until a round gains less than ``tol`` of log-likelihood per document,
+    however many rounds that takes.
+
+    Where words tell the classes apart completely, the log-likelihood rises
+    towards 0 for ever, but by less and less, so training ends there too.
 
     ``docs`` and ``counts`` are those of ``maxent.gis_counts``.
     """
@@ -82,7 +85,8 @@ def train_until_settled(docs: DataFrame, counts: DataFrame, folder: str, tol: fl
         counts.write.mode("overwrite").parquet(f"{folder}/counts")
     docs, counts = spark.read.parquet(f"{folder}/documents"), spark.read.parquet(f"{folder}/counts")
     # Documents without any token are uniform whatever the weights are.
-    silent = me.uniform_loglik(docs.count() - counts.select(*me.DOC_KEYS).distinct().count(), classes)
+    documents = docs.count()
+    silent = me.uniform_loglik(documents - counts.select(*me.DOC_KEYS).distinct().count(), classes)
     if done:
         state = spark.read.parquet(me._round_path(folder, done[-1]))
         progress = read_options(spark, me._round_path(folder, done[-1]) + "_progress")
@@ -91,7 +95,7 @@ def train_until_settled(docs: DataFrame, counts: DataFrame, folder: str, tol: fl
         start = me.initial_state(counts, classes)
         state = start.withColumns({f"{name}_{c}": F.col(f"w_{c}") for name in "gd" for c in classes})
         values, step = [], FIRST_STEP
-    while len(values) < 2 or values[-1] - values[-2] > tol * abs(values[-2]):
+    while len(values) < 2 or values[-1] - values[-2] > tol * documents:
         if values:
             state = _directed(state, classes)
         scores = _scores(counts, state, classes).persist(StorageLevel.MEMORY_AND_DISK)

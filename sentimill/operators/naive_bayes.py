@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import CLASSES, NO_LABEL, best_by_score
+from ..session import work_folder
 from ..sources.models import load_table, read_options, save_tables
 from .tokens import nb_tokens, training_documents
 
@@ -100,11 +100,12 @@ def train_from_tokens(docs: DataFrame, tokens: DataFrame, classes=CLASSES, alpha
                       options: dict | None = None) -> NaiveBayesModel:
     """Model from documents and their tokens.
 
-    The per-term counts are kept (memory, spilling to disk) because the
-    statistics and the likelihoods both read them; the tokens themselves are
-    produced once.
+    The per-term counts are written once, because the statistics and the
+    likelihoods both read them; the tokens themselves are produced once.
     """
-    wide = wide_counts(tokens, classes).persist(StorageLevel.MEMORY_AND_DISK)
+    folder = work_folder(tokens.sparkSession, "term-counts")
+    wide_counts(tokens, classes).write.parquet(folder)
+    wide = tokens.sparkSession.read.parquet(folder)
     stats = class_statistics(docs, wide, classes)
     vocab = stats.first()["vocab_size"]
     opts = {"kind": "naive_bayes", "alpha": alpha, "classes": list(classes), "vocab_size": vocab}
