@@ -16,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import BYTE_KEYS, STEP, mix, slices, utf8
+from .arrays import mix, slices, utf8
 
 TABLES = 3
 BASE_CELLS = 8  # in each of the tables
@@ -44,10 +45,8 @@ def passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     marks[ends + 1] = True
     marks[starts] = True
     begins = np.flatnonzero(marks[:-1])
-    lengths = np.diff(np.append(begins, len(data)))
-    powers = np.cumprod(np.full(lengths.max(), STEP))
-    within = np.arange(len(data)) - np.repeat(begins, lengths)
-    digests = mix(np.add.reduceat(BYTE_KEYS[data] * powers[within], begins))
+    parts = map(data.tobytes().__getitem__, map(slice, begins.tolist(), [*begins[1:].tolist(), len(data)]))
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(begins))
     owner = np.searchsorted(starts, begins, side="right") - 1
     order = np.lexsort((digests, owner))
     owner, digests = owner[order], digests[order]
@@ -183,7 +182,7 @@ def with_following(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     guests = spark.createDataFrame(guests, "part int, id bigint")
     return docs.withColumn("part", part_of("id")).withColumn("guest", F.lit(False)) \
         .unionByName(docs.join(F.broadcast(guests), "id").withColumn("guest", F.lit(True))) \
-        .repartition("part").sortWithinPartitions("part", "guest", F.desc_nulls_last("id"))
+        .repartitionByRange(len(cuts) + 1, "part").sortWithinPartitions("part", "guest", F.desc_nulls_last("id"))
 
 
 def edit_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

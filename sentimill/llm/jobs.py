@@ -38,7 +38,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """The pieces of all documents with their places in the packed sequences."""
+    """The pieces of all documents with their places in the packed sequences, and how few sequences there could be."""
     return packing.pack(packing.document_pieces(docs, tokenizer_file("word_bpe_49k.json"))
                         .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .arrays import LOWER, WORD_BYTES, mix, slices, utf8
+from .columns import unused_name
 
 UNKNOWN = "und"
 GRAM = 5
@@ -105,15 +106,16 @@ def learn_filter(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     The most frequent ``GRAMS_PER_LANGUAGE`` n-grams of every language go into
     the filter.
     """
-    usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()
-                        & F.coalesce(~held_out(id_col), F.lit(False)))
-    # A language may have most of the documents: only about twice as many as wanted are ranked.
-    sizes = usable.groupBy(F.col(lang_col).alias("_lang")).agg(F.count(F.lit(1)).alias("_size"))
-    order = F.xxhash64("_id")
-    picked = usable.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang")).join(sizes, "_lang") \
-        .where((order / 2.0**64 + 0.5) * F.col("_size") <= 2 * per_language + 20) \
-        .withColumn("_n", F.row_number().over(Window.partitionBy("_lang").orderBy(order, "_id"))) \
-        .where(F.col("_n") <= per_language).select("_id", "_lang")
+    usable = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")) \
+        .where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.coalesce(~held_out("id"), F.lit(False)))
+    # A language may have most of the documents: only about twice as many as wanted leave their tasks to be ranked.
+    # The sizes have a row per language, for each of which every task later gets the n-grams as well.
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    order = F.xxhash64("id")
+    picked = usable.select("id", "lang").join(F.broadcast(sizes), "lang") \
+        .where((order / 2.0**64 + 0.5) * F.col("size") <= 2 * per_language + 20) \
+        .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(order, "id"))) \
+        .where(F.col("n") <= per_language).select("id", "lang")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -127,8 +129,7 @@ def learn_filter(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     [pa.array([lang] * len(values), pa.string()), pa.array(values.view(np.int64)), pa.array(counts)],
                     names=["lang", "gram", "n"])
 
-    counts = usable.join(picked, (F.col(id_col) == F.col("_id")) & (F.col(lang_col) == F.col("_lang"))) \
-        .select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")) \
+    counts = usable.join(picked, ["id", "lang"]).select("lang", "text") \
         .mapInArrow(counted, "lang string, gram bigint, n bigint") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     best = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))) \
@@ -148,13 +149,14 @@ def identify(docs: DataFrame, known: LanguageFilter, text_col: str = "text") ->
     from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
     docs = docs.drop("lang_pred", "score")
-    fields = [*docs.schema.fields, StructField("_letters", StringType()), StructField("lang_pred", StringType()),
+    letters = unused_name(docs, "letters")
+    fields = [*docs.schema.fields, StructField(letters, StringType()), StructField("lang_pred", StringType()),
               StructField("score", DoubleType())]
     names = np.array([*known.languages, UNKNOWN], dtype=object)
 
     def decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_col):
-            lettered = np.array(part.column("_letters").to_pylist(), dtype=object) == "y"
+            lettered = np.array(part.column(letters).to_pylist(), dtype=object) == "y"
             if known.languages:
                 shares = known.shares(*utf8(part.column(text_col)))
                 best = np.where(lettered, shares.argmax(axis=1), len(known.languages))
@@ -164,5 +166,5 @@ def identify(docs: DataFrame, known: LanguageFilter, text_col: str = "text") ->
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names[best], pa.string()), pa.array(score)],
                                              names=[*part.schema.names, "lang_pred", "score"])
 
-    return docs.withColumn("_letters", F.when(F.col(text_col).rlike(LETTER), "y").otherwise("n")) \
-        .mapInArrow(decided, StructType(fields)).drop("_letters")
+    return docs.withColumn(letters, F.when(F.col(text_col).rlike(LETTER), "y").otherwise("n")) \
+        .mapInArrow(decided, StructType(fields)).drop(letters)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_folder
+from .columns import unused_name
 
 MIN_KEY_LENGTH = 10
 BATCHES = 4
@@ -32,12 +33,12 @@ def line_key(line: Column) -> Column:
         .otherwise(F.translate(key, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def line_hashes(docs: DataFrame, id_col: str, text_col: str, min_length: int) -> DataFrame:
-    """``id_col``, ``_row``, ``line`` (from 0) and a 128-bit hash of the key, for
+def line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
+    """``id``, ``row``, ``line`` (from 0) and a 128-bit hash of the key, for
     every line whose key has at least ``min_length`` characters."""
-    return docs.select(id_col, "_row", F.posexplode(F.split(text_col, "\n")).alias("line", "text")) \
-        .select(id_col, "_row", "line", line_key(F.col("text")).alias("key")).where(F.length("key") >= min_length) \
-        .select(id_col, "_row", "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+    return docs.select("id", "row", F.posexplode(F.split("text", "\n")).alias("line", "text")) \
+        .select("id", "row", "line", line_key(F.col("text")).alias("key")).where(F.length("key") >= min_length) \
+        .select("id", "row", "line", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
 
 
 class LineRuns:
@@ -101,39 +102,51 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     folder = work_folder(spark, "line-dedup")
     # Lines are dropped by a number stored with each row: ids may be null or repeated.
-    docs.drop("n_lines", "n_dropped").withColumn(text_col, F.coalesce(text_col, F.lit(""))) \
-        .withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+    docs = docs.drop("n_lines", "n_dropped")
+    row, gone = unused_name(docs, "row"), unused_name(docs, "gone")
+    docs.withColumn(text_col, F.coalesce(text_col, F.lit(""))).withColumn(row, F.monotonically_increasing_id()) \
+        .write.parquet(f"{folder}/documents")
     docs = spark.read.parquet(f"{folder}/documents")
-    unnamed = F.when(F.col(id_col).isNull(), F.col("_row"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(row).alias("row"), F.col(text_col).alias("text"))
     runs = LineRuns(spark, f"{folder}/runs")
+    try:
+        drop_seen_lines(texts, runs, folder, min_length, batches)
+    finally:
+        runs.close()
+    dropped = spark.read.parquet(f"{folder}/dropped").select(F.col("row").alias(row), F.col("gone").alias(gone))
+    lines = F.split(text_col, "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    split = unused_name(docs, "lines")
+    rest = F.array_join(F.transform(kept, lambda i: F.get(F.col(split), i)), "\n")
+    # Merged at every size: with a broadcast, small inputs would say nothing about what large ones move.
+    return docs.join(dropped.hint("merge"), row, "left") \
+        .withColumn(split, F.when(F.col(gone).isNotNull(), lines)) \
+        .withColumn("n_lines", F.size(lines).cast("bigint")) \
+        .withColumn("n_dropped", F.coalesce(F.size(gone), F.lit(0)).cast("bigint")) \
+        .withColumn(text_col, F.when(F.col(gone).isNotNull(), rest).otherwise(F.col(text_col))) \
+        .drop(row, gone, split)
+
+
+def drop_seen_lines(texts: DataFrame, runs: LineRuns, folder: str, min_length: int, batches: int) -> None:
+    """Write the numbers of the lines that each row of ``id``, ``row`` and ``text`` loses to ``folder/dropped``."""
+    spark = texts.sparkSession
+    unnamed = F.when(F.col("id").isNull(), F.col("row"))
     shares = [i / batches for i in range(1, batches)]
-    bounds = (docs.agg(F.percentile_approx(id_col, shares, 1000)).first()[0] or []) if shares else []
+    bounds = (texts.agg(F.percentile_approx("id", shares, 1000)).first()[0] or []) if shares else []
     bounds = sorted(set(bounds))
     for number in range(len(bounds) + 1):
-        low = F.col(id_col) > bounds[number - 1] if number else F.lit(True)
-        high = F.col(id_col) <= bounds[number] if number < len(bounds) else F.lit(True)
-        within = (low & high) | F.col(id_col).isNull() if number == len(bounds) else low & high
+        low = F.col("id") > bounds[number - 1] if number else F.lit(True)
+        high = F.col("id") <= bounds[number] if number < len(bounds) else F.lit(True)
+        within = (low & high) | F.col("id").isNull() if number == len(bounds) else low & high
         place = f"{folder}/{number}"
-        line_hashes(docs.where(within), id_col, text_col, min_length).write.parquet(f"{place}/lines")
+        line_hashes(texts.where(within), min_length).write.parquet(f"{place}/lines")
         lines = spark.read.parquet(f"{place}/lines")
         runs.compact()
-        first = lines.groupBy(*HASH).agg(F.min(id_col).alias("owner"), F.min(unnamed).alias("owner_row"))
+        first = lines.groupBy(*HASH).agg(F.min("id").alias("owner"), F.min(unnamed).alias("owner_row"))
         new = runs.add(runs.unseen(first))
         # A line stays in the document that brought it; joined with the owner, a line of many documents is no hot key.
         new = new.select(F.col("h1").alias("o1"), F.col("h2").alias("o2"), "owner",
                          F.when(F.col("owner").isNull(), F.col("owner_row")).alias("owner_row"))
         lines.join(new, (F.col("h1") == F.col("o1")) & (F.col("h2") == F.col("o2"))
-                   & F.col(id_col).eqNullSafe(F.col("owner")) & unnamed.eqNullSafe(F.col("owner_row")), "left_anti") \
-            .groupBy("_row").agg(F.collect_set("line").alias("gone")).write.parquet(f"{folder}/dropped/batch={number}")
-    runs.close()
-    dropped = spark.read.parquet(f"{folder}/dropped").select("_row", "gone")
-    lines = F.split(text_col, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
-    rest = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
-    # Merged at every size: with a broadcast, small inputs would say nothing about what large ones move.
-    return docs.join(dropped.hint("merge"), "_row", "left") \
-        .withColumn("_lines", F.when(F.col("gone").isNotNull(), lines)) \
-        .withColumn("n_lines", F.size(lines).cast("bigint")) \
-        .withColumn("n_dropped", F.coalesce(F.size("gone"), F.lit(0)).cast("bigint")) \
-        .withColumn(text_col, F.when(F.col("gone").isNotNull(), rest).otherwise(F.col(text_col))) \
-        .drop("_row", "gone", "_lines")
+                   & F.col("id").eqNullSafe(F.col("owner")) & unnamed.eqNullSafe(F.col("owner_row")), "left_anti") \
+            .groupBy("row").agg(F.collect_set("line").alias("gone")).write.parquet(f"{folder}/dropped/batch={number}")

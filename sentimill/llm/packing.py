@@ -3,10 +3,9 @@
 Documents longer than a sequence are cut into full pieces and a rest.  The
 pieces are packed in parallel, one best-fit-decreasing run per partition, and
 a lower bound from dual-feasible functions tells which partitions already use
-as few sequences as possible.  Partitions with a gap, and the last open
-sequences of all others, give up their unfilled sequences; those pieces meet
-in fewer partitions and are packed again, until one partition is left.  A gap
-that another packing does not close is kept.
+as few sequences as possible.  Partitions with a gap give up their unfilled
+sequences, all others their emptiest one; those pieces are dealt anew and packed
+again, as long as that saves sequences.
 """
 
 from __future__ import annotations
@@ -20,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_folder
+from .columns import unused_name
 from .token_ids import documents_as_ids
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_RUN = 200_000
+LEAST_SAVING = 1e-3
 
 
 def document_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS,
@@ -90,7 +91,11 @@ def least_bins(lengths: np.ndarray, capacity: int) -> int:
     is rounding to multiples: x counts floor((k + 1) x / capacity) / k unless
     (k + 1) x is a multiple of the capacity, where it keeps its share.
     """
-    count = np.bincount(lengths, minlength=capacity + 1).astype(np.int64)
+    return least_bins_for(np.bincount(lengths, minlength=capacity + 1).astype(np.int64), capacity)
+
+
+def least_bins_for(count: np.ndarray, capacity: int) -> int:
+    """The same, given how many pieces there are of every length from 0 to ``capacity``."""
     size = np.arange(capacity + 1)
     numbers, mass = np.cumsum(count[::-1])[::-1], np.cumsum(count * size)
     t = np.arange(capacity // 2 + 1)
@@ -105,19 +110,18 @@ def least_bins(lengths: np.ndarray, capacity: int) -> int:
     return bound
 
 
-def packing_run(capacity: int, level: int, settle: bool, final: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Pack the pieces of one run; ``open`` marks those to be packed again:
-    none if ``final``, one sequence at most if ``settle``."""
+def packing_run(capacity: int, level: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Pack the pieces of one run; ``open`` marks those that may be packed again."""
     def packed(rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
         bins, offsets = best_fit(lengths, capacity)
         used = np.bincount(bins, weights=lengths)
         gap = len(used) - least_bins(lengths, capacity)
         # A certified run gives up only its emptiest sequence, which may join another run's.
-        again = used < capacity if gap > 0 and not settle else np.arange(len(used)) == np.argmin(used)
+        again = used < capacity if gap > 0 else np.arange(len(used)) == np.argmin(used)
         number = (level * (1 << 20) + int(rows["run"].iloc[0])) * (1 << 32) + bins
         return pd.DataFrame({"row": rows["row"], "length": lengths, "sequence_id": number, "offset": offsets,
-                             "open": again[bins] & (not final)})
+                             "open": again[bins]})
 
     return packed
 
@@ -126,38 +130,41 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, per_run: int = PIEC
     """Give every piece a sequence and a place in it.
 
     ``pieces`` has a column ``length`` (1 to ``capacity``).  Returns its rows
-    with ``sequence_id`` and ``offset`` added or replaced; the pieces of a
-    sequence follow one another without gaps.  An empty table gives an empty
+    with ``sequence_id``, ``offset`` and ``least_sequences`` added or replaced.  The pieces
+    of a sequence follow one another without gaps; no packing of the table has fewer
+    sequences than ``least_sequences``.  An empty table gives an empty
     result.  Repeated rows, and rows without ids, are packed each for itself.
     """
     spark = pieces.sparkSession
     folder = work_folder(spark, "packing")
     # Rows are known by a number of their own, stored with them: ids may be null or repeated.
-    pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()) \
-        .write.parquet(f"{folder}/pieces")
+    pieces = pieces.drop("sequence_id", "offset", "least_sequences")
+    row = unused_name(pieces, "row")
+    pieces.withColumn(row, F.monotonically_increasing_id()).write.parquet(f"{folder}/pieces")
     stored = spark.read.parquet(f"{folder}/pieces")
-    left = stored.select(F.col("_row").alias("row"), F.col("length").cast("bigint").alias("length"))
-    runs, level, done = max(1, -(-left.count() // per_run)), 0, []
-    settle, final = False, runs == 1
+    left = stored.select(F.col(row).alias("row"), F.col("length").cast("bigint").alias("length"))
+    count = np.zeros(capacity + 1, np.int64)
+    for length, n in left.groupBy("length").count().collect():  # a row per length, ``capacity`` at most
+        count[length] = n
+    runs, level, done, before = max(1, -(-int(count.sum()) // per_run)), 0, [], np.inf
     while True:
         # Lengths are dealt evenly: each run gets a like mixture of documents.
         left.withColumn("run", F.pmod(F.xxhash64("row", F.lit(level)), F.lit(runs)).cast("int")) \
             .groupBy("run").applyInPandas(
-                packing_run(capacity, level, settle, final),
+                packing_run(capacity, level),
                 "row bigint, length bigint, sequence_id bigint, offset bigint, open boolean") \
             .write.parquet(f"{folder}/{level}")
         result = spark.read.parquet(f"{folder}/{level}")
-        done.append(result.where(~F.col("open")).select(F.col("row").alias("_row"), "sequence_id", "offset"))
-        if final:
+        # Every sequence has one piece at its start.
+        used, given_up, again = result.agg(*map(F.expr, (
+            "count_if(offset = 0)", "count_if(open and offset = 0)", "count_if(open)"))).first()
+        last = runs == 1 or used > before * (1 - LEAST_SAVING)
+        done.append((result if last else result.where("not open")).select(F.col("row").alias(row), "sequence_id", "offset"))
+        if last:
             break
-        left = result.where("open").select("row", "length")
-        fewer = max(1, -(-left.count() // per_run))
-        # Runs never grow beyond about ``per_run`` pieces.  Where half of them stay open, all but one
-        # sequence of each run are kept next time, gap or not; if even that leaves half, everything is.
-        many = 2 * fewer > runs
-        settle, final = many, fewer == 1 or many and settle
-        runs, level = fewer, level + 1
+        left, before = result.where("open").select("row", "length"), given_up
+        runs, level = max(1, -(-again // per_run)), level + 1
     packed_all = done[0]
     for one in done[1:]:
         packed_all = packed_all.unionByName(one)
-    return stored.join(packed_all, "_row").drop("_row")
+    return stored.join(packed_all, row).drop(row).withColumn("least_sequences", F.lit(least_bins_for(count, capacity)))

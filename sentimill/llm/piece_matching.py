@@ -61,6 +61,8 @@ class Pieces:
             self.texts.append(char.encode())
         total = len(self.texts)
         scores = np.array([model.get_score(i) for i in range(self.size)] + [0.0] * (total - self.size))
+        if (scores % 1 != 0).any():  # those of byte-pair models number the merges
+            raise ValueError("only byte-pair models are supported")
         self.total = total
         self.rank = np.full(total, -1, np.int64)  # -1: a character, there from the start
         self.left, self.right = np.zeros(total, np.int64), np.zeros(total, np.int64)

@@ -26,6 +26,7 @@ from .components import connected_components, forest
 SEED = 42
 SHARD_MEMBERS = 25_000
 TREE_SAMPLE = 20_000
+SHARD_SAMPLE = 16
 LEAF_MEMBERS = 200
 CHUNK = 1 << 16
 
@@ -129,11 +130,13 @@ def links(fingerprints: DataFrame, reach: int, shard_members: int = SHARD_MEMBER
     member is linked to the smallest.
 
     ``fingerprints`` holds distinct values in ``fingerprint``.  The tree is
-    grown from at most ``sample`` of them; all are placed and compared.
+    grown from ``sample`` of them, or from ``SHARD_SAMPLE`` for each shard where that is
+    more, so that every node has some to split by; all are placed and compared.
     """
     count = fingerprints.count()
-    drawn = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(sample).toPandas()["fingerprint"]
     depth = max(0, int(np.ceil(np.log2(max(1, count / shard_members)))))
+    drawn = fingerprints.orderBy(F.xxhash64("fingerprint")).limit(max(sample, SHARD_SAMPLE << depth)) \
+        .toPandas()["fingerprint"]
     tree = VantageTree(drawn.to_numpy(np.int64).view(np.uint64), depth)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,9 +36,9 @@ class WordEncoder:
     """Encode texts with a ``tokenizers`` file whose tokens never span a blank.
 
     Texts are cut at the blanks that follow a word, and each distinct part is
-    encoded once, with its blank.  Parts are known by a 64-bit hash of their
-    bytes; among the ``limit`` parts remembered, two share one with a
-    probability of about 1e-7.  Beyond the limit the memory starts afresh.
+    encoded once, with its blank.  Parts are found by a 64-bit hash and then
+    compared byte by byte; one that shares its hash with another is encoded
+    anew each time.  Beyond ``limit`` parts the memory starts afresh.
     """
 
     def __init__(self, path: str, limit: int = 2_000_000):
@@ -60,6 +60,8 @@ class WordEncoder:
         self.slots = np.zeros(self.table_size, np.int32)
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1, np.int64)
+        self.texts = np.zeros(1 << 16, np.uint8)
+        self.text_ends = np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text."""
@@ -82,10 +84,22 @@ class WordEncoder:
             at = missing[first]
             self._learn(new, data, begins[at], lengths[at])
             slots = self._find(hashes)
-        sizes = self.ends[slots + 1] - self.ends[slots]
+        ids, firsts, sizes = self.ids, self.ends[slots], self.ends[slots + 1] - self.ends[slots]
+        strangers = self._strangers(slots, data, begins, lengths)
+        if len(strangers):
+            new, counts = self.encode_parts(*_joined(data, begins[strangers], lengths[strangers]))
+            firsts[strangers], sizes[strangers] = len(ids) + np.cumsum(counts) - counts, counts
+            ids = np.concatenate([ids, new])
         places = np.concatenate([[0], np.cumsum(sizes)])
-        taken = np.repeat(self.ends[slots] - places[:-1], sizes) + np.arange(places[-1])
-        return self.ids[taken], np.diff(places[np.searchsorted(begins, starts)])
+        taken = np.repeat(firsts - places[:-1], sizes) + np.arange(places[-1])
+        return ids[taken], np.diff(places[np.searchsorted(begins, starts)])
+
+    def _strangers(self, slots: np.ndarray, data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The parts that are not the text stored in their slot."""
+        first = self.text_ends[slots]
+        at = np.repeat(first - begins, lengths) + np.arange(len(data))
+        differ = self.texts[np.minimum(at, len(self.texts) - 1)] != data
+        return np.flatnonzero((self.text_ends[slots + 1] - first != lengths) | np.logical_or.reduceat(differ, begins))
 
     @staticmethod
     def _parts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -135,9 +149,13 @@ class WordEncoder:
         return found
 
     def _learn(self, hashes: np.ndarray, data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> None:
-        stops = np.cumsum(lengths)
-        joined = data[np.repeat(begins - (stops - lengths), lengths) + np.arange(stops[-1])]
+        joined, stops = _joined(data, begins, lengths)
         new, sizes = self.encode_parts(joined, stops)
+        held = int(self.text_ends[-1])
+        if held + len(joined) > len(self.texts):
+            self.texts = np.concatenate([self.texts[:held], np.zeros(held + 2 * len(joined), np.uint8)])
+        self.texts[held:held + len(joined)] = joined
+        self.text_ends = np.concatenate([self.text_ends, held + stops])
         end, first = int(self.ends[-1]), len(self.ends) - 1
         if end + sizes.sum() > len(self.ids):
             self.ids = np.concatenate([self.ids[:end], np.zeros(end + 2 * sizes.sum(), np.uint32)])
@@ -153,6 +171,12 @@ class WordEncoder:
             left, place = left[~put], place[~put] + 1 & self.table_size - 1
 
 
+def _joined(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some parts one after another, and where each ends."""
+    stops = np.cumsum(lengths)
+    return data[np.repeat(begins - (stops - lengths), lengths) + np.arange(stops[-1])], stops
+
+
 @functools.lru_cache(maxsize=1)
 def encoder(path: str) -> WordEncoder:
     """The worker's encoder for a tokenizer file; it outlives single tasks."""
@@ -197,31 +221,25 @@ class EliasFano:
         return cls(n, width, np.packbits(bits.astype(np.uint8).ravel()).tobytes(),
                    np.packbits(high).tobytes(), places[::SELECT_SAMPLE].astype(np.uint32).tobytes())
 
-    def select(self, i: int) -> int:
-        """The i-th number, without decoding the others."""
-        if not 0 <= i < self.n:
+    def select(self, i: int | np.ndarray) -> np.ndarray:
+        """The i-th number, or those of several i, without decoding the others."""
+        i = np.asarray(i, np.int64)
+        if ((i < 0) | (i >= self.n)).any():
             raise IndexError(i)
-        place = int(self.samples[i // SELECT_SAMPLE])
-        left = i % SELECT_SAMPLE
-        byte = place // 8
-        ones = np.unpackbits(self.high[byte:byte + 1])[place % 8:]
-        start = place
-        while ones.sum() <= left:
-            left -= int(ones.sum())
-            byte += 1
-            start = 8 * byte
-            ones = np.unpackbits(self.high[byte:byte + 1])
-        place = start + int(np.flatnonzero(ones)[left])
-        at = i * self.width
-        bits = np.unpackbits(self.low[at // 8:(at + self.width + 7) // 8])[at % 8:at % 8 + self.width]
-        return (place - i << self.width) | int((bits.astype(np.int64) << np.arange(self.width)).sum())
-
-    def values(self) -> np.ndarray:
-        """All numbers."""
-        high = np.flatnonzero(np.unpackbits(self.high)) - np.arange(self.n)
-        low = np.unpackbits(self.low)[:self.n * self.width].reshape(self.n, self.width).astype(np.int64)
-        return (high << self.width) + (low << np.arange(self.width)).sum(axis=1)
+        # From the sampled one before, go on byte by byte until the i-th one is reached.
+        place = self.samples[i // SELECT_SAMPLE].astype(np.int64)
+        byte, left = place // 8, i % SELECT_SAMPLE
+        left = left + np.bitwise_count(self.high[byte] & ~(0xFF >> place % 8) & 0xFF)
+        while (on := left >= (ones := np.bitwise_count(self.high[byte]))).any():
+            left, byte = np.where(on, left - ones, left), np.where(on, byte + 1, byte)
+        place = 8 * byte + _ONES[self.high[byte], left]
+        bit = i[..., None] * self.width + np.arange(self.width)
+        low = self.low[bit // 8] >> (7 - bit % 8).astype(np.uint8) & 1 if self.width else np.zeros(bit.shape, np.uint8)
+        return (place - i << self.width) | (low.astype(np.int64) << np.arange(self.width)).sum(axis=-1)
+
 
+# Where in each byte its k-th one is, counted from the highest bit.
+_ONES = np.array([([i for i in range(8) if byte >> 7 - i & 1] + [0] * 8)[:8] for byte in range(256)])
 
 BLOCK_SCHEMA = ("part int, block int, first_id bigint, n_docs int, doc_ids array<bigint>, n_ids bigint, "
                 "id_bytes int, ids binary, low_width int, low_bits binary, high_bits binary, samples binary")
@@ -297,7 +315,7 @@ def read_token_table(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 fano = EliasFano(row["n_docs"], row["low_width"], row["low_bits"], row["high_bits"], row["samples"])
-                ends = fano.values()
+                ends = fano.select(np.arange(fano.n))
                 flat = np.frombuffer(row["ids"], f"<u{row['id_bytes']}").astype("<u4")
                 starts = np.concatenate([[0], ends[:-1]])
                 yield pa.RecordBatch.from_arrays([

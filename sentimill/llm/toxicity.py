@@ -96,8 +96,9 @@ def learn_toxicity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     that bounded sample.  Rows with a null label are left out.  Without rows
     of both labels the model gives every text the same score.
     """
-    picked = docs.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("_id")) \
-        .orderBy(F.xxhash64("_id"), "_id").limit(documents).distinct()
+    docs = docs.where(F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"), F.col(text_col).alias("text"))
+    picked = docs.select("id").orderBy(F.xxhash64("id"), "id").limit(documents).distinct()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -114,9 +115,7 @@ def learn_toxicity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         model = ftrl([np.asarray(x, np.int64) for x in rows["features"]], rows["label"].to_numpy(float))
         return pd.DataFrame({"i": np.append(model.index, -1), "w": np.append(model.weight, model.intercept)})
 
-    sample = docs.where(F.col(label_col).isNotNull()).join(picked, F.col(id_col) == F.col("_id"), "left_semi") \
-        .select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"),
-                F.col(text_col).alias("text")) \
+    sample = docs.join(picked, "id", "left_semi") \
         .mapInArrow(hashed, "id bigint, label double, features array<int>")
     found = sample.groupBy().applyInPandas(trained, "i bigint, w double").toPandas()
     index, weight = found["i"].to_numpy(np.int64), found["w"].to_numpy(float)

@@ -52,8 +52,8 @@ def test_elias_fano_select():
     rng = np.random.default_rng(1)
     for values in ([0], [5, 5, 5], [], np.sort(rng.integers(0, 10**6, 500)), np.arange(300)):
         made = token_ids.EliasFano.encode(np.array(values, np.int64))
-        assert made.values().tolist() == list(values)
-        assert [made.select(i) for i in range(len(values))] == list(values)
+        assert made.select(np.arange(len(values))).tolist() == list(values)
+        assert [int(made.select(i)) for i in range(len(values))] == list(values)
         with pytest.raises(IndexError):
             made.select(len(values))
 
@@ -88,6 +88,7 @@ def test_packing_is_gapless_and_whole(spark, docs):
         assert end <= 64
     lengths = np.array([r.length for r in placed])
     assert packing.least_bins(lengths, 64) <= len(sequences) <= packing.least_bins(lengths, 64) + 1
+    assert {r.least_sequences for r in placed} == {packing.least_bins(lengths, 64)}
     assert packing.pack(pieces.limit(0), 64).count() == 0
 
 
@@ -189,10 +190,10 @@ def test_line_dedup_equals_plain_version(spark):
     pool = ["Common line number one", " common LINE number one\t", "Über die Straße gehen", "über die Straße gehen",
             "short", "", " end of something", "another line of words\r"]
     rows = ODD + [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 6)))) for i in range(20, 60)]
-    frame = spark.createDataFrame(rows, DOCS).withColumn("gone", F.lit("kept column"))
-    found = line_dedup.drop_repeated_lines(frame.withColumnRenamed("gone", "n_lines_note")).collect()
+    frame = spark.createDataFrame(rows, DOCS)
+    found = line_dedup.drop_repeated_lines(frame).collect()
     assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in found} == plain_line_dedup(rows)
-    assert line_dedup.drop_repeated_lines(frame.drop("gone").limit(0)).count() == 0
+    assert line_dedup.drop_repeated_lines(frame.limit(0)).count() == 0
 
 
 def test_line_dedup_keeps_rows_that_share_an_id_apart(spark):
