@@ -115,7 +115,7 @@ def learn_toxicity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         model = ftrl([np.asarray(x, np.int64) for x in rows["features"]], rows["label"].to_numpy(float))
         return pd.DataFrame({"i": np.append(model.index, -1), "w": np.append(model.weight, model.intercept)})
 
-    sample = docs.join(picked, "id", "left_semi") \
+    sample = docs.join(F.broadcast(picked), "id", "left_semi") \
         .mapInArrow(hashed, "id bigint, label double, features array<int>")
     found = sample.groupBy().applyInPandas(trained, "i bigint, w double").toPandas()
     index, weight = found["i"].to_numpy(np.int64), found["w"].to_numpy(float)
