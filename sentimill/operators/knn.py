@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import NO_LABEL, best_by_score, sentiment_name
-from ..sources.models import load_table, read_options, save_tables
+from ..sources.models import BUCKET, load_table, read_options, rows_with, save_tables
 from .search import match_postings, rank_hits, search_scores
 from .tfidf import tfidf_postings, term_counts
 from .tokens import knn_tokens, training_documents
@@ -30,18 +30,19 @@ class KnnIndex:
     postings: DataFrame  # term, term_key, tweet_id, label, tf, df, tfidf
     n_docs: int
     integer_ratio: bool = True
+    stored: DataFrame | None = None  # the postings as saved, in buckets of terms
 
     def save(self, folder: str) -> None:
         save_tables({"postings": self.postings}, folder,
                     options={"kind": "knn_index", "n_docs": self.n_docs,
                              "integer_ratio": self.integer_ratio},
-                    sort_by={"postings": ["term_key"]})
+                    sort_by={"postings": ["term_key"]}, bucket_by={"postings": "term_key"})
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "KnnIndex":
         opts = read_options(spark, folder)
-        return KnnIndex(load_table(spark, folder, "postings"), int(opts["n_docs"]),
-                        bool(opts.get("integer_ratio", True)))
+        stored = load_table(spark, folder, "postings")
+        return KnnIndex(stored.drop(BUCKET), int(opts["n_docs"]), bool(opts.get("integer_ratio", True)), stored)
 
 
 def knn_term_counts(tweets: DataFrame, stop_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -71,8 +72,9 @@ def build_index(tweets: DataFrame, stop_terms: DataFrame, integer_ratio: bool =
 
 def neighbour_matches(index: KnnIndex, qterms: DataFrame, key: str = "request_id") -> DataFrame:
     """(key, tweet_id, label, term, tfidf) for postings whose folded term is a
-    (folded) query term."""
-    m = match_postings(index.postings, qterms, key, index_term="term_key")
+    (folded) query term.  Of a saved index only the requested terms' buckets are read."""
+    postings = index.postings if index.stored is None else rows_with(index.stored, qterms, "term")
+    m = match_postings(postings, qterms, key, index_term="term_key")
     return m.select(key, "tweet_id", "label", "term", "tfidf")
 
 

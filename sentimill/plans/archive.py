@@ -14,6 +14,7 @@ from ..operators import quality
 from ..operators.tokens import (boundary_tokenize, exact_query_terms, folded_query_terms,
                                 knn_tokens, nb_query_terms, nb_tokens, space_tokenize,
                                 training_documents)
+from ..sources import id_ranges
 from ..sources.text_lines import read_numbered_lines
 from ..sources.tweet_lines import flagged_tweets, judge_lines, parse_tweet_lines
 from .common import scratch, tables, written
@@ -108,19 +109,20 @@ def ingest_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reject_summary(judge_lines(lines))
 
 
-def upsert_into_archive(archive: DataFrame, lines: DataFrame, out_folder: str) -> DataFrame:
-    """Merge the valid landed lines into the archive and write the result.
-
-    The merged table is written to ``out_folder`` (overwritten), never over
-    its own input, so a stopped run simply runs again to the same table.
-    """
+def merge_lines(spark: SparkSession, archive_folder: str, lines: DataFrame) -> None:
+    """Merge the valid landed lines into a stored archive (see ``id_ranges``), rewriting only the ranges of
+    tweet ids that they touch.  A stopped merge is simply run again."""
     valid, _ = parse_tweet_lines(lines)
-    return written(quality.upsert_archive(archive, valid), out_folder)
+    id_ranges.update(spark, archive_folder, valid, quality.upsert_archive)
 
 
 def tweet_corpus_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive, merge the landed lines into it and read it back."""
     tweets, lines = tables(spark, data_dir, "tweets", "tweet_lines")
-    return upsert_into_archive(tweets, lines, scratch(spark, "archive"))
+    folder = scratch(spark, "archive")
+    id_ranges.create(tweets.select(*quality.TWEET_COLUMNS), folder, "tweet_id")
+    merge_lines(spark, folder, lines)
+    return id_ranges.read(spark, folder)
 
 
 def tweet_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,30 +10,50 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OPTIONS = "options"
+BUCKET, BUCKETS = "bucket", 32
 
 
 def save_tables(tables: dict[str, DataFrame], folder: str, options: dict | None = None,
-                sort_by: dict[str, list[str]] | None = None) -> None:
+                sort_by: dict[str, list[str]] | None = None, bucket_by: dict[str, str] | None = None) -> None:
     """Write every table under ``folder/<name>``, replacing older contents.
 
     ``sort_by`` optionally clusters a table by columns inside each file so
-    Parquet min/max statistics let later lookups skip row groups.
+    Parquet min/max statistics let later lookups skip row groups.  ``bucket_by``
+    names a column by which the table is dealt to folders, so that lookups of
+    some of its values (:func:`rows_with`) open no others.
     """
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
-        cols = (sort_by or {}).get(name)
+        cols, key = (sort_by or {}).get(name, []), (bucket_by or {}).get(name)
+        if key:
+            # Spark splits a bucket with a very frequent value over several tasks.
+            df, cols = df.withColumn(BUCKET, bucket_of(key)).hint("rebalance", BUCKET), [BUCKET, *cols]
         if cols:
             df = df.sortWithinPartitions(*cols)
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(BUCKET) if key else writer).parquet(f"{folder}/{name}")
     if options is not None:
         write_options(spark, folder, options)
 
 
+def bucket_of(value: str) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("int")
+
+
+def rows_with(table: DataFrame, wanted: DataFrame, value: str) -> DataFrame:
+    """The buckets of a table saved with ``bucket_by`` that may hold the values in column ``value`` of ``wanted``.
+
+    The numbers of the buckets, ``BUCKETS`` at most, are looked up first.
+    """
+    numbers = [r[0] for r in wanted.select(bucket_of(value)).distinct().collect()]
+    return table.where(F.col(BUCKET).isin(numbers)).drop(BUCKET)
+
+
 def _options_table(spark: SparkSession, options: dict) -> DataFrame:
     schema = T.StructType([T.StructField("options_json", T.StringType(), False)])
     return spark.createDataFrame([(json.dumps(options, sort_keys=True),)], schema).coalesce(1)
