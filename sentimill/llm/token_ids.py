@@ -98,7 +98,7 @@ class WordEncoder:
         """The parts that are not the text stored in their slot."""
         first = self.text_ends[slots]
         at = np.repeat(first - begins, lengths) + np.arange(len(data))
-        differ = self.texts[np.minimum(at, len(self.texts) - 1)] != data
+        differ = self.texts.take(at, mode="clip") != data
         return np.flatnonzero((self.text_ends[slots + 1] - first != lengths) | np.logical_or.reduceat(differ, begins))
 
     @staticmethod
