@@ -2,9 +2,10 @@
 
 Pages with the same payload are stored once: the headers are shuffled by
 payload digest, and every later copy becomes a revisit record that refers to
-the first one's response.  Spark's text writer puts the records into gzip
-files, with the blank lines that end a record as its line separator, so any
-file system that Spark writes to will do.
+the first one's response.  Every record is a gzip member of its own, so it can
+be unpacked from its offset alone.  Spark's text writer puts the members into
+files, so any file system that Spark writes to will do; it names them ``.txt``,
+though their bytes are those of a ``.warc.gz`` file.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,7 +24,9 @@ MIN_REVISIT_BYTES = 100
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 ID_PREFIX = "urn:page:"
 RECORD_COLUMNS = ("page_id bigint, record_type string, target_uri string, refers_to bigint, "
-                  "payload_bytes bigint, payload_digest string")
+                  "payload_bytes bigint, payload_digest string, file string, offset bigint")
+RECORDS_PER_FILE = 20_000
+READ_BYTES = 16_384
 
 
 def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
@@ -46,7 +50,7 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
 
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write one record per row of ``page_id``, ``url``, ``payload`` (a string),
-    ``digest`` and ``refers_to``, with headers made anew.
+    ``digest`` and ``refers_to``, with headers made anew, ``RECORDS_PER_FILE`` at most to a file.
 
     White space in an address is escaped, since it would break the header; a
     null address gives no address header.
@@ -72,8 +76,46 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         header("WARC-Refers-To", F.when(again, urn("refers_to"))),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         header("Content-Length", F.octet_length(block).cast("string")),
-        F.lit("\r\n"), block)
-    pages.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder)
+        F.lit("\r\n"), block, F.lit("\r\n\r\n"))
+    pages.select(record.cast("binary").alias("value")).mapInArrow(packed, "value binary") \
+        .select(F.col("value").cast("string")).write.option("lineSep", "\0") \
+        .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+
+
+def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, which always is the zero that the writer ends a line with.
+
+    A member ends with its unpacked size, lowest byte first.  From 16 MB on that
+    may not end with a zero, and an empty member follows.
+    """
+    for batch in batches:
+        members = []
+        for record in batch.column(0):
+            member = gzip.compress(record.as_buffer(), 6, mtime=0)
+            members.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["value"])
+
+
+class Member(io.RawIOBase):
+    """A gzip member that is unpacked as it is read; ``end`` is how far its file has been read."""
+
+    def __init__(self, content: memoryview, start: int):
+        self.content, self.end, self.unpacker = content, start, zlib.decompressobj(wbits=31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and not self.unpacker.eof:
+            block = self.content[self.end:self.end + READ_BYTES]
+            data = self.unpacker.decompress(block, len(buffer))
+            left = self.unpacker.unused_data if self.unpacker.eof else self.unpacker.unconsumed_tail
+            self.end += len(block) - len(left)
+            if not block and not data:
+                raise EOFError("an archive ends within a record")
+        buffer[:len(data)] = data
+        return len(data)
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -91,7 +133,8 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], b
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored record: ``page_id``, ``record_type``, ``target_uri``,
     ``refers_to``, and size and SHA-256 of the payload (null for revisits,
-    which store none).  Files are unpacked as a stream."""
+    which store none), and the ``file`` and ``offset`` of the gzip member that
+    holds it.  Members are unpacked as a stream."""
     schema = [c.split()[0] for c in RECORD_COLUMNS.split(", ")]
 
     def number(urn: str | None) -> int | None:
@@ -99,21 +142,24 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         return int(digits) if digits else None
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]
+        types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
         for batch in batches:
-            for content in batch.column(0):
-                rows = []
-                for headers, block in parse_records(gzip.open(io.BytesIO(content.as_buffer()))):
-                    payload = block.partition(b"\r\n\r\n")[2]
-                    stored = headers["warc-type"] == "response"
-                    rows.append((number(headers["warc-record-id"]), headers["warc-type"],
-                                 headers.get("warc-target-uri"), number(headers.get("warc-refers-to")),
-                                 len(payload) if stored else None,
-                                 hashlib.sha256(payload).hexdigest() if stored else None))
+            for path, packed_bytes in zip(*batch.columns):
+                rows, content, offset = [], memoryview(packed_bytes.as_buffer()), 0
+                while offset < len(content):
+                    member = Member(content, offset)
+                    for headers, block in parse_records(io.BufferedReader(member)):
+                        payload = block.partition(b"\r\n\r\n")[2]
+                        stored = headers["warc-type"] == "response"
+                        rows.append((number(headers["warc-record-id"]), headers["warc-type"],
+                                     headers.get("warc-target-uri"), number(headers.get("warc-refers-to")),
+                                     len(payload) if stored else None,
+                                     hashlib.sha256(payload).hexdigest() if stored else None, path.as_py(), offset))
+                    offset = member.end
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(types), types)], names=schema)
 
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content") \
+    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content") \
         .mapInArrow(parsed, RECORD_COLUMNS)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -259,6 +260,28 @@ def test_archives_round_trip(spark, tmp_path):
                   key=key) == sorted(expected, key=key)
 
 
+def test_each_record_unpacks_from_its_offset(spark, tmp_path):
+    # Made-up pages; two have over 16 MB, where the stored size no longer ends with a zero byte.
+    texts = {1: "a\0b" * 50, 2: "x" * (17 << 20), 3: "é" * 100, 4: "x" * (17 << 20), 5: ""}
+    pages = spark.createDataFrame([(i, f"http://p/{i}", t) for i, t in texts.items()],
+                                  "page_id bigint, url string, payload string").coalesce(1)
+    warc.write_archives(warc.resolve_revisits(pages), str(tmp_path / "w"))
+    found = warc.read_archives(spark, str(tmp_path / "w")).collect()
+    assert sorted(r.page_id for r in found) == list(texts)
+    for r in found:
+        with open(r.file.removeprefix("file:"), "rb") as file:
+            file.seek(r.offset)
+            unpacker = zlib.decompressobj(wbits=31)
+            record = unpacker.decompress(file.read())
+        assert unpacker.eof and record.startswith(b"WARC/1.1\r\n") and record.count(b"WARC/1.1") == 1
+        assert f"WARC-Record-ID: <urn:page:{r.page_id}>".encode() in record
+        stored = texts[r.page_id] if r.record_type == "response" else ""
+        assert record.endswith(b"\r\n\r\n" + stored.encode() + b"\r\n\r\n")
+    for path in (tmp_path / "w").glob("part-*"):  # any gzip reader unpacks the whole file
+        assert gzip.decompress(path.read_bytes()).count(b"WARC-Type") == len(found)
+    assert warc.read_archives(spark, str(tmp_path / "w")).where("record_type = 'revisit'").count() == 1
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {i: rng.integers(-3, 4, 4).tolist() for i in range(150)} | {200: [10**12] * 4, 201: [1]}
