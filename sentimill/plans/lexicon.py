@@ -57,6 +57,11 @@ def classify_saved(spark: SparkSession, lexicon_folder: str, requests_path: str,
     return written(out, out_folder)
 
 
+def write_word_list(terms: DataFrame, folder: str) -> None:
+    """Write (term, valence) as a list that :func:`build_from_files` reads."""
+    terms.select(F.format_string("%s\t%.9f", "term", "valence").alias("value")).write.text(folder)
+
+
 # ------------------------------------------------------------------- jobs
 
 
@@ -88,6 +93,16 @@ def lexicon_score_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("tweet_id", "text", "n_matches", "mean_score", "sentiment")
 
 
+def lexicon_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose valences for words of archived and incoming tweets that the lexicon lacks, also as a word list."""
+    folder = scratch(spark, "lexicon-expansion")
+    tweets, incoming = (t.select("tweet_id", "text") for t in tables(spark, data_dir, "tweets", "incoming_tweets"))
+    messages = written(tweets.union(incoming).where("text is not null").distinct(), f"{folder}/messages")
+    proposals = written(lx.propose_terms(_lexicon(spark, data_dir), messages), f"{folder}/proposals")
+    write_word_list(proposals, f"{folder}/list")
+    return proposals
+
+
 def lexicon_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lx.conflicts(_lexicon(spark, data_dir))
 
