@@ -108,42 +108,3 @@ def classify(index: KnnIndex, qterms: DataFrame, keys: DataFrame, key: str = "re
              k: int = DEFAULT_K) -> DataFrame:
     """Full kNN decision for every row of ``keys`` given its query terms."""
     return decide(votes(top_k_neighbours(index, qterms, key, k), key), keys, key)
-
-
-def classify_pruned(index: KnnIndex, qterms: DataFrame, keys: DataFrame, key: str = "request_id",
-                    k: int = DEFAULT_K, prune_share: float = 0.05) -> DataFrame:
-    """kNN with candidates enumerated only through rare terms (MaxScore).
-
-    Terms in more than ``prune_share`` of documents are "common".  Candidates
-    are the documents holding a rare request term; they are scored with all
-    request terms, the common ones looked up only for those candidates, so no
-    request is joined to a common term's whole posting list.  A document
-    holding only common terms scores at most ``bound``, the sum of those
-    terms' largest weights; when a request's k-th candidate beats that bound
-    the pruned top-k is the exact one.  Requests with fewer than ``k``
-    candidates, no rare term, or a k-th score under the bound take the exact
-    path.
-    """
-    limit = F.lit(prune_share) * F.lit(index.n_docs)
-    stats = index.postings.groupBy("term_key", "term").agg(F.max("df").alias("_df"), F.max("tfidf").alias("_w")) \
-        .groupBy("term_key").agg(F.max("_df").alias("_df"), F.sum("_w").alias("_bound"))
-    q = qterms.join(stats, qterms["term"] == stats["term_key"]).select(key, "term", "_df", "_bound")
-    rare_q = q.where(F.col("_df") <= limit).select(key, "term")
-    common_q = q.where(F.col("_df") > limit)
-    bound = common_q.groupBy(key).agg(F.sum("_bound").alias("bound"))
-    rare_m = neighbour_matches(index, rare_q, key)
-    cand = rare_m.select(key, *DOC_KEYS).distinct()
-    # Common-term postings of candidate documents only.
-    common_post = index.postings.join(common_q.select(F.col("term").alias("term_key")).distinct(), "term_key",
-                                      "left_semi").join(cand.select(*DOC_KEYS).distinct(), DOC_KEYS, "left_semi")
-    common_m = (common_post.join(common_q.select(key, F.col("term").alias("term_key")), "term_key")
-                .join(cand, [key, *DOC_KEYS], "left_semi").select(key, "tweet_id", "label", "term", "tfidf"))
-    cand_scores = search_scores(rare_m.unionByName(common_m), key, DOC_KEYS)
-    ranked = rank_hits(cand_scores, key, DOC_KEYS, k)
-    kth = ranked.where(F.col("rank") == k).select(key, F.col("score").alias("kth"))
-    safe = kth.join(bound, key, "left").where(
-        F.round(F.col("kth"), 9) > F.round(F.coalesce(F.col("bound"), F.lit(0.0)), 9)).select(key)
-    pruned_top = ranked.join(safe, key, "left_semi").select(key, "tweet_id", "label", "score")
-    exact_top = rank_hits(neighbour_scores(index, qterms.join(safe, key, "left_anti"), key), key, DOC_KEYS, k) \
-        .select(key, "tweet_id", "label", "score")
-    return decide(votes(pruned_top.unionByName(exact_top), key), keys, key)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluation, knn
 from ..operators.file_search import build_index as build_file_index
-from ..operators.knn_blocks import blocked, classify_many, saved_blocks
+from ..operators.knn_blocks import (blocked, classify_many, classify_pruned, neighbours_of_many, requested,
+                                    saved_blocks)
 from ..operators.tfidf import document_frequency, idf, tfidf_postings, with_log_tf
 from ..operators.tokens import (folded_query_terms, space_tokenize, text_query_terms,
                                 training_documents)
@@ -37,7 +38,7 @@ def classify_saved(spark: SparkSession, index_folder: str, requests_path: str, k
     """Classify every request against a saved index and write the predictions."""
     idx = knn.KnnIndex.load(spark, index_folder)
     requests = spark.read.parquet(requests_path)
-    pred = knn.classify(idx, folded_query_terms(requests), requests, "request_id", k)
+    pred = classify_pruned(idx, folded_query_terms(requests), requests, "request_id", k)
     return written(pred, out_folder)
 
 
@@ -131,12 +132,12 @@ def knn_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_neighbours(spark: SparkSession, data_dir: str, k: int = knn.DEFAULT_K) -> DataFrame:
     (requests,) = tables(spark, data_dir, "search_requests")
-    return knn.top_k_neighbours(_index(spark, data_dir), folded_query_terms(requests), k=k)
+    qterms = folded_query_terms(requests)
+    return neighbours_of_many(blocked(requested(_index(spark, data_dir), qterms)), qterms, k=k)
 
 
 def knn_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    (requests,) = tables(spark, data_dir, "search_requests")
-    return knn.votes(knn.top_k_neighbours(_index(spark, data_dir), folded_query_terms(requests)))
+    return knn.votes(top_k_neighbours(spark, data_dir))
 
 
 def knn_classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,11 +203,10 @@ def knn_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion(pairs, "actual", "label")
 
 
-def knn_classify_approx(spark: SparkSession, data_dir: str, prune_share: float = 0.05) -> DataFrame:
-    """kNN with pruned candidate search: candidates come only from request
-    terms in at most ``prune_share`` of documents, with a MaxScore bound
-    deciding per request whether the pruned top-k is safe (otherwise the
-    exact path runs).  See :func:`sentimill.operators.knn.classify_pruned`."""
+def knn_classify_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """kNN with pruned candidate search: candidates come only from a request's
+    rarer terms.  Which terms are common enough to bring in no candidates follows
+    from each request's floor, so no label changes.  See
+    :mod:`sentimill.operators.knn_blocks`."""
     (requests,) = tables(spark, data_dir, "search_requests")
-    return knn.classify_pruned(_index(spark, data_dir), folded_query_terms(requests), requests,
-                               prune_share=prune_share).select("request_id", "label")
+    return classify_pruned(_index(spark, data_dir), folded_query_terms(requests), requests).select("request_id", "label")

@@ -10,6 +10,7 @@ from ..functions import CLASSES, sentiment_code
 from ..operators import knn
 from ..operators import lexicon as lx
 from ..operators import naive_bayes as nb
+from ..operators.knn_blocks import classify_pruned
 from ..operators.tokens import folded_query_terms, nb_query_terms, training_documents
 from ..sources.export import read_delimited, write_delimited
 from ..sources.lexicon_lines import parse_lexicon_lines
@@ -146,7 +147,7 @@ def family_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """NB, kNN and lexicon verdicts per request, and whether all agree."""
     tweets, stop, requests = tables(spark, data_dir, "tweets", "stop_terms", "search_requests")
     nb_pred = nb.classify(nb.train(tweets, stop), nb_query_terms(requests), requests)
-    knn_pred = knn.classify(knn.build_index(tweets, stop), folded_query_terms(requests), requests)
+    knn_pred = classify_pruned(knn.build_index(tweets, stop), folded_query_terms(requests), requests)
     lex_pred = lx.classify_terms(_lexicon(spark, data_dir), folded_query_terms(requests), requests)
     j = (requests.select("request_id")
          .join(nb_pred.select("request_id", F.col("label").alias("nb_label")), "request_id", "left")
