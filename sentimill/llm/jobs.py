@@ -65,7 +65,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learn from the labelled documents that are not held out."""
     known = labels.where(~language_id.held_out()).select("doc_id", "toxic").distinct()
-    return toxicity.learn_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.learn_toxicity(docs, labels=known)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,16 +89,24 @@ def ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS) -> To
 
 
 def learn_toxicity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                   documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+                   documents: int = TRAINING_DOCUMENTS, labels: DataFrame | None = None) -> ToxicityModel:
     """Fit the model on at most ``documents`` labelled rows, drawn by a hash of the id.
 
-    Features are taken where the texts are; a single task then learns from
-    that bounded sample.  Rows with a null label are left out.  Without rows
-    of both labels the model gives every text the same score.
+    ``labels`` has the ids and labels if ``docs`` lacks them; only ids are then
+    matched with the whole table.  The drawn rows, a bounded number, are sent to
+    the texts.  Features are taken where the texts are; a single task then learns
+    from that sample.  Rows with a null label are left out.  Without rows of both
+    labels the model gives every text the same score.
     """
-    docs = docs.where(F.col(label_col).isNotNull()).select(
+    asked = docs if labels is None else docs.select(id_col).join(labels, id_col)
+    picked = F.broadcast(asked.where(F.col(label_col).isNotNull()).select(id_col)
+                         .orderBy(F.xxhash64(id_col), id_col).limit(documents).distinct())
+    if labels is None:
+        drawn = docs.join(picked, id_col, "left_semi")
+    else:
+        drawn = docs.select(id_col, text_col).join(F.broadcast(labels.join(picked, id_col, "left_semi")), id_col)
+    drawn = drawn.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"), F.col(text_col).alias("text"))
-    picked = docs.select("id").orderBy(F.xxhash64("id"), "id").limit(documents).distinct()
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -115,8 +123,7 @@ def learn_toxicity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         model = ftrl([np.asarray(x, np.int64) for x in rows["features"]], rows["label"].to_numpy(float))
         return pd.DataFrame({"i": np.append(model.index, -1), "w": np.append(model.weight, model.intercept)})
 
-    sample = docs.join(F.broadcast(picked), "id", "left_semi") \
-        .mapInArrow(hashed, "id bigint, label double, features array<int>")
+    sample = drawn.mapInArrow(hashed, "id bigint, label double, features array<int>")
     found = sample.groupBy().applyInPandas(trained, "i bigint, w double").toPandas()
     index, weight = found["i"].to_numpy(np.int64), found["w"].to_numpy(float)
     return ToxicityModel(index[index >= 0], weight[index >= 0].astype(np.float32), float(weight[index < 0].sum()))

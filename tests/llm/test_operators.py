@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sentimill.llm import (
-    fingerprints, language_id, line_dedup, packing, piece_matching, simhash, token_ids, toxicity, vector_search, warc)
+    fingerprints, jobs, language_id, line_dedup, packing, piece_matching, simhash, token_ids, toxicity, vector_search, warc)
 
 DOCS = "doc_id bigint, text string"
 # Invented texts: white space of all kinds, empty and null ones, repeats, other scripts.
@@ -246,6 +246,32 @@ def test_language_and_toxicity_on_held_out_rows(spark):
     assert toxicity.score_toxicity(frame, toxicity.learn_toxicity(nothing)).count() == len(rows)
 
 
+def test_toxicity_sample_is_drawn_before_texts_are_sent(spark, tmp_path, monkeypatch):
+    # Made-up texts of random letters, every fifth with a made-up insult.
+    rng = random.Random(4)
+    rows = [(i, "".join(rng.choices("abcdefgh ", k=100)) + " zurkface" * (i % 5 == 0), int(i % 5 == 0)) for i in range(500)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    frame.select("doc_id", "text").write.parquet(str(tmp_path / "docs"))
+    frame.select("doc_id", "toxic").write.parquet(str(tmp_path / "labels"))
+    docs, labels = (spark.read.parquet(str(tmp_path / name)) for name in ("docs", "labels"))
+    plans, real = [], type(docs).mapInArrow
+
+    def kept(self, *args, **more):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return real(self, *args, **more)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", kept)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        apart = jobs.toxicity_model(docs, labels)
+        together = toxicity.learn_toxicity(docs.join(labels, "doc_id").where(~language_id.held_out()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above_texts = plans[0].split("FileScan")[0]
+    assert "BroadcastHashJoin" in above_texts and "Exchange" not in above_texts
+    assert apart.index.tolist() == together.index.tolist() and apart.intercept == together.intercept
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n é</p>" * 5
     rows = [(4, "http://a/ b", page), (2, None, page), (9, "http://c", page), (1, "http://d", "short"),
