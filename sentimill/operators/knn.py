@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import NO_LABEL, best_by_score, sentiment_name
+from ..session import work_folder
 from ..sources.models import BUCKET, load_table, read_options, rows_with, save_tables
 from .search import match_postings, rank_hits, search_scores
-from .tfidf import tfidf_postings, term_counts
-from .tokens import knn_tokens, training_documents
+from .tfidf import tfidf_postings
+from .tokens import document_words, remove_stopwords
 
 DOC_KEYS = ["tweet_id", "label"]
 DEFAULT_K = 30
@@ -45,11 +46,11 @@ class KnnIndex:
         return KnnIndex(stored.drop(BUCKET), int(opts["n_docs"]), bool(opts.get("integer_ratio", True)), stored)
 
 
-def knn_term_counts(tweets: DataFrame, stop_terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training documents and their (tweet_id, label, term, tf) counts."""
-    docs = training_documents(tweets)
-    counts = term_counts(knn_tokens(docs, stop_terms), DOC_KEYS)
-    return docs, counts
+def knn_term_counts(tweets: DataFrame, stop_terms: DataFrame) -> tuple[int, DataFrame]:
+    """The number of training documents, and their (tweet_id, label, term, tf) counts."""
+    docs = document_words(tweets, work_folder(tweets.sparkSession, "document-words"))
+    counts = remove_stopwords(docs.select(*DOC_KEYS, F.inline("words")), stop_terms, case_sensitive=True)
+    return docs.agg(F.sum("texts")).first()[0] or 0, counts
 
 
 def build_index(tweets: DataFrame, stop_terms: DataFrame, integer_ratio: bool = True,
@@ -60,8 +61,7 @@ def build_index(tweets: DataFrame, stop_terms: DataFrame, integer_ratio: bool =
     ``max_df_share`` terms found in more than that share of documents are
     left out (N and every remaining weight are unchanged).
     """
-    docs, counts = knn_term_counts(tweets, stop_terms)
-    n_docs = docs.count()
+    n_docs, counts = knn_term_counts(tweets, stop_terms)
     postings = tfidf_postings(counts, n_docs, integer_ratio)
     if max_df_share is not None:
         postings = postings.where(F.col("df") <= F.lit(max_df_share) * F.lit(n_docs))

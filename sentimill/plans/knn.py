@@ -66,15 +66,14 @@ def knn_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idf_integer(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets, stop = tables(spark, data_dir, "tweets", "stop_terms")
-    docs, counts = knn.knn_term_counts(tweets, stop)
-    n = docs.count()
+    n, counts = knn.knn_term_counts(tweets, stop)
     return document_frequency(counts).select("term", "df", idf(n, "df").alias("idf"))
 
 
 def idf_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets, stop = tables(spark, data_dir, "tweets", "stop_terms")
-    docs, counts = knn.knn_term_counts(tweets, stop)
-    return tfidf_postings(counts, docs.count(), integer_ratio=False) \
+    n, counts = knn.knn_term_counts(tweets, stop)
+    return tfidf_postings(counts, n, integer_ratio=False) \
         .select("term", "tweet_id", "label", "tfidf")
 
 
@@ -88,8 +87,7 @@ def term_df_top(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     feature.  ``orderBy().limit()`` plans a per-partition top-k before one
     small merge (TakeOrderedAndProject)."""
     tweets, stop = tables(spark, data_dir, "tweets", "stop_terms")
-    docs, counts = knn.knn_term_counts(tweets, stop)
-    n = docs.count()
+    n, counts = knn.knn_term_counts(tweets, stop)
     top = document_frequency(counts).orderBy(F.col("df").desc(), F.col("term").asc()).limit(k)
     # At most k rows reach this window, by the limit above.
     w = Window.orderBy(F.col("df").desc(), F.col("term").asc())
