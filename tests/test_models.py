@@ -153,6 +153,16 @@ def test_maxent_one_pass_learns_nothing(spark):
     assert weights == {round(math.exp(2), 6)}
 
 
+def test_words_are_counted_where_their_documents_are(spark):
+    # Invented texts: a tweet delivered with two texts under one label, a copy, one without words, and one of another label.
+    rows = [(1, 0, "Good @you good\tDay"), (1, 0, "day: http://a.b/c"), (1, 0, "day: http://a.b/c"), (2, 4, None), (2, 0, "é!")]
+    feats = me.features(spark.createDataFrame(rows, "tweet_id bigint, label int, text string").repartition(3))
+    plan = feats._jdf.queryExecution().executedPlan().toString()
+    # One exchange for the documents, one for this test's own repartition; none for the words.
+    assert plan.count("Exchange") == 2
+    assert {tuple(r) for r in feats.collect()} == {(1, 0, t, n, 0.0) for t, n in (("Good", 1), ("good", 1), ("Day", 1), ("day", 1))}
+
+
 def test_maxent_iterative_scaling(spark, tmp_path):
     docs, counts = me.gis_counts(tweets_df(spark), stop_df(spark))
     res = me.train_gis(docs, counts, str(tmp_path / "gis"), max_iter=3)
