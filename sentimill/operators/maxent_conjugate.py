@@ -110,8 +110,7 @@ def train_until_settled(docs: DataFrame, counts: DataFrame, folder: str, tol: fl
         moved = {c: F.exp(s) for c, s in _moved(F.lit(taken), classes).items()}
         probs = scores.select(*me.DOC_KEYS, *[(e / sum(moved.values(), F.lit(0.0))).alias(f"p_{c}")
                                               for c, e in moved.items()])
-        expected = counts.join(probs, me.DOC_KEYS).groupBy("term").agg(
-            *[F.sum(F.col("tf") * F.col(f"p_{c}")).alias(f"e_{c}") for c in classes])
+        expected = me.expected_counts(docs, probs, classes)
         path = me._round_path(folder, len(values) - 1)
         write_options(spark, f"{path}_progress", {"logliks": values, "step": step})
         state.join(expected, "term").select(
