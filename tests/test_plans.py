@@ -44,3 +44,12 @@ def test_saved_index_scan_prunes_columns(spark, sf001, tmp_path):
     requests = spark.read.parquet(f"{sf001}/search_requests.parquet")
     text = plan_text(knn_ops.top_k_neighbours(idx, folded_query_terms(requests)))
     assert "ReadSchema: struct<term_key:string,tweet_id:bigint,label:int,tfidf:double>" in text
+
+
+def test_matches_are_summed_where_their_document_is(spark, sf001, monkeypatch):
+    from sentimill.operators import search
+    monkeypatch.setattr(search, "MATCHES_PER_TASK", 1000)
+    for job, document in (knn.knn_search_scores, "tweet_id"), (file_search.file_search_hits, "file_name"):
+        sent = [line for line in plan_text(job(spark, sf001)).splitlines() if line.startswith("Arguments: hashpartitioning")]
+        assert any(document in line for line in sent)
+        assert not any("request_id" in line for line in sent)
