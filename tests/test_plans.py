@@ -53,3 +53,11 @@ def test_matches_are_summed_where_their_document_is(spark, sf001, monkeypatch):
         sent = [line for line in plan_text(job(spark, sf001)).splitlines() if line.startswith("Arguments: hashpartitioning")]
         assert any(document in line for line in sent)
         assert not any("request_id" in line for line in sent)
+
+
+def test_ranked_hits_are_sent_once(spark):
+    from sentimill.operators.search import rank_all_hits
+    scores = spark.range(1000).selectExpr("id % 3 AS request_id", "concat('f', id) AS file_name", "double(id % 7) AS score")
+    ranked = rank_all_hits(scores, "request_id", ["file_name"])
+    assert "hashpartitioning" not in plan_text(ranked)
+    assert sorted(r["rank"] for r in ranked.where("request_id = 0").collect()) == list(range(1, 335))
