@@ -6,47 +6,29 @@ far the weights are from settled.  Here the weights move along conjugate
 gradients instead, scaled by each feature's observed count, and a line search
 over the documents' scores finds the length of each step.
 
-Each round joins counts to weights and directions by term, sums both per
-document, picks the step, and joins back for the next gradient.  Finished
-rounds are written, so a restarted run goes on after the last one.
+Each round sends weights and directions to the blocks of documents, picks the
+step by the log-likelihoods that come back, and then asks them for the next
+gradient.  Finished rounds are written, so a restarted run goes on after the
+last one.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import CLASSES
 from ..sources.models import read_options, write_options
 from . import maxent as me
+from .maxent_blocks import DocumentBlocks, expected_counts, logliks, save_blocks
 
 FIRST_STEP = 1 / 8
 LEAST_STEP = 1e-12
 
 
-def _scores(counts: DataFrame, state: DataFrame, classes) -> DataFrame:
-    """(document keys, s_c..., v_c...): summed weights and directions per class."""
-    return counts.join(state, "term").groupBy(*me.DOC_KEYS).agg(*[
-        F.sum(F.col("tf") * F.coalesce(F.col(f"{name}_{c}"), F.lit(0.0))).alias(f"{to}_{c}")
-        for name, to in (("w", "s"), ("d", "v")) for c in classes])
-
-
-def _moved(step, classes) -> dict:
-    """Each class's score after a step, less the largest one."""
-    scores = {c: F.col(f"s_{c}") + step * F.col(f"v_{c}") for c in classes}
-    top = F.greatest(*scores.values())
-    return {c: s - top for c, s in scores.items()}
-
-
-def _best_step(scores: DataFrame, steps: list[float], classes) -> tuple[float, float]:
+def _best_step(blocks: DocumentBlocks, state: DataFrame, steps: list[float], classes) -> tuple[float, float]:
     """(log-likelihood, step) of the best of ``steps``."""
-    moved = _moved(F.col("step"), classes)
-    own = F.coalesce(*[F.when(F.col("label") == c, s) for c, s in moved.items()])
-    loglik = own - F.log(sum((F.exp(s) for s in moved.values()), F.lit(0.0)))
-    rows = scores.withColumn("step", F.explode(F.array(*[F.lit(float(s)) for s in steps]))) \
-        .groupBy("step").agg(F.sum(loglik).alias("loglik")).collect()
-    return max(((r["loglik"], r["step"]) for r in rows), default=(0.0, 0.0))
+    return max(((value, step) for step, value in logliks(blocks, state, steps, classes).items()), default=(0.0, 0.0))
 
 
 def _directed(state: DataFrame, classes) -> DataFrame:
@@ -81,12 +63,8 @@ def train_until_settled(docs: DataFrame, counts: DataFrame, folder: str, tol: fl
     folder = f"{folder}/settled-{me._inputs_digest(docs, counts, tol, classes)}"
     done = me._finished_rounds(spark, folder)
     if not done:
-        docs.write.mode("overwrite").parquet(f"{folder}/documents")
-        counts.write.mode("overwrite").parquet(f"{folder}/counts")
-    docs, counts = spark.read.parquet(f"{folder}/documents"), spark.read.parquet(f"{folder}/counts")
-    # Documents without any token are uniform whatever the weights are.
-    documents = docs.count()
-    silent = me.uniform_loglik(documents - counts.select(*me.DOC_KEYS).distinct().count(), classes)
+        save_blocks(docs, f"{folder}/documents")
+    blocks, documents = DocumentBlocks.load(spark, f"{folder}/documents").kept(), docs.count()
     if done:
         state = spark.read.parquet(me._round_path(folder, done[-1]))
         progress = read_options(spark, me._round_path(folder, done[-1]) + "_progress")
@@ -98,26 +76,24 @@ def train_until_settled(docs: DataFrame, counts: DataFrame, folder: str, tol: fl
     while len(values) < 2 or values[-1] - values[-2] > tol * documents:
         if values:
             state = _directed(state, classes)
-        scores = _scores(counts, state, classes).persist(StorageLevel.MEMORY_AND_DISK)
-        value, taken = _best_step(scores, [step * 2.0**k for k in range(-6, 7)] if values else [0.0], classes)
-        while values and value + silent <= values[-1] and step > LEAST_STEP:
+            state.write.mode("overwrite").parquet(f"{folder}/directed={len(values):04d}")
+            state = spark.read.parquet(f"{folder}/directed={len(values):04d}")
+        value, taken = _best_step(blocks, state, [step * 2.0**k for k in range(-6, 7)] if values else [0.0], classes)
+        while values and value <= values[-1] and step > LEAST_STEP:
             step /= 2.0**12
-            value, taken = _best_step(scores, [step * 2.0**k for k in range(-6, 7)], classes)
-        if values and value + silent <= values[-1]:
-            value, taken = values[-1] - silent, 0.0  # no step gains anything
+            value, taken = _best_step(blocks, state, [step * 2.0**k for k in range(-6, 7)], classes)
+        if values and value <= values[-1]:
+            value, taken = values[-1], 0.0  # no step gains anything
         step = taken or step
-        values.append(value + silent)
-        moved = {c: F.exp(s) for c, s in _moved(F.lit(taken), classes).items()}
-        probs = scores.select(*me.DOC_KEYS, *[(e / sum(moved.values(), F.lit(0.0))).alias(f"p_{c}")
-                                              for c, e in moved.items()])
-        expected = me.expected_counts(docs, probs, classes)
+        values.append(value)
+        state = state.withColumns({f"w_{c}": F.col(f"w_{c}") + F.lit(taken) * F.col(f"d_{c}") for c in classes})
+        expected = expected_counts(blocks, state, classes)
         path = me._round_path(folder, len(values) - 1)
         write_options(spark, f"{path}_progress", {"logliks": values, "step": step})
         state.join(expected, "term").select(
-            "term", *[f"o_{c}" for c in classes], *[f"d_{c}" for c in classes],
-            *[(F.col(f"w_{c}") + F.lit(taken) * F.col(f"d_{c}")).alias(f"w_{c}") for c in classes],
+            "term", *[f"{name}_{c}" for name in "odw" for c in classes],
             *[F.when(F.col(f"w_{c}").isNotNull(), F.col(f"o_{c}") - F.col(f"e_{c}")).alias(f"g_{c}") for c in classes],
             *[F.col(f"g_{c}").alias(f"h_{c}") for c in classes]).write.mode("overwrite").parquet(path)
-        scores.unpersist()
         state = spark.read.parquet(path)
+    blocks.documents.unpersist()
     return me.GisResult(me.weights_table(state, classes), list(enumerate(values)), len(values) - 1, folder)

@@ -11,7 +11,7 @@ from sentimill.operators import file_search as fs
 from sentimill.operators import knn
 from sentimill.operators import lexicon as lx
 from sentimill.operators import maxent as me
-from sentimill.operators import maxent_conjugate
+from sentimill.operators import maxent_blocks, maxent_conjugate
 from sentimill.operators import naive_bayes as nb
 from sentimill.operators.tokens import folded_query_terms, nb_query_terms
 
@@ -186,6 +186,24 @@ def test_maxent_iterative_scaling(spark, tmp_path):
     assert got[2]["label"] == -1 and got[2]["prob_0"] == pytest.approx(1 / 3)
 
 
+def test_maxent_documents_stay_in_their_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maxent_blocks, "LEAST_WORDS", 5)
+    docs, counts = me.gis_counts(tweets_df(spark), stop_df(spark))
+    res = me.train_gis(docs, counts, str(tmp_path / "gis"), max_iter=1)
+    blocks = maxent_blocks.DocumentBlocks.load(spark, f"{res.state_folder}/documents")
+    assert blocks.documents.count() > 1
+    assert [v for _, v in res.trace] == pytest.approx([-7.690286, -5.923268], abs=1e-6)
+    probs = {(r["tweet_id"], r["label"]): (r["p_0"], r["p_2"], r["p_4"]) for r in me.document_probabilities(res).collect()}
+    own = [dict(zip((0, 2, 4), p))[label] for (_, label), p in probs.items()]
+    assert sum(map(math.log, own)) == pytest.approx(-5.923268, abs=1e-6) and len(probs) == docs.count()
+    # A round sends weights to the kept documents, not these to the weights.
+    kept = blocks.kept()
+    state = spark.read.parquet(f"{res.state_folder}/round=0001")
+    plan = maxent_blocks.expected_counts(kept, state)._jdf.queryExecution().executedPlan().toString()
+    kept.documents.unpersist()
+    assert plan.index("InMemoryRelation") < plan.index("Exchange hashpartitioning(block#")
+
+
 def test_maxent_resumes_after_last_round(spark, tmp_path):
     docs, counts = me.gis_counts(tweets_df(spark), stop_df(spark))
     folder = str(tmp_path / "resume")
