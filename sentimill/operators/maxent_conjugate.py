@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from ..functions import CLASSES
 from ..sources.models import read_options, write_options
 from . import maxent as me
-from .maxent_blocks import DocumentBlocks, expected_counts, logliks, save_blocks
+from .document_blocks import DocumentBlocks, save_blocks
+from .maxent_blocks import expected_counts, logliks
 
 FIRST_STEP = 1 / 8
 LEAST_STEP = 1e-12

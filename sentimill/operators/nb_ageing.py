@@ -2,8 +2,8 @@
 
 The models are not trained one by one.  One table gives each term's occurrences
 by class up to every month, so the archive is read once, however many months it
-has.  A document's words meet that table once and bring along the counts of all
-models older than the document.
+has.  The documents lie in blocks; each block gets the counts of its words once and
+is judged by all models older than its documents.
 """
 
 from __future__ import annotations
@@ -11,13 +11,16 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import CLASSES, SCORE_PLACES
 from ..session import work_folder
+from .document_blocks import Block, DocumentBlocks, numbers, save_blocks
 from .quality import ARCHIVE_DATE_PATTERN
-from .tokens import nb_tokens, text_query_terms
+from .tokens import lowered_words, nb_tokens
 
 ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 REPORT = "trained_until date, tested_month date, documents bigint, unknown bigint, correct bigint, accuracy double"
@@ -67,32 +70,41 @@ def monthly_accuracy(tweets: DataFrame, stop_terms: DataFrame, classes=CLASSES)
         F.count_if(sum(F.col(f"n.{n}") for n in names) > 0).alias("vocabulary"), *[F.sum(f"n.{n}").alias(n) for n in names])
         .collect()}
 
-    words = text_query_terms(docs.select(F.struct("id", "label", "month").alias("doc"), "text"), "doc")
-    older = F.slice("upto", 1, F.array_position(calendar, F.col("doc.month")).cast("int") - 1)
-    sums = words.join(terms, "term").select("doc", "qtf", F.posexplode(older).alias("model", "n")) \
-        .where(sum(F.col(f"n.{n}") for n in names) > 0).groupBy("doc", "model").agg(
-            F.sum("qtf").alias("words"), *[F.sum(F.col("qtf") * F.log(F.col(f"n.{n}") + 1)).alias(n) for n in names])
-
-    def by_model(values: list[float | None]) -> Column:
-        return F.element_at(F.array(*[F.lit(v).cast("double") for v in values]), F.col("model") + 1)
-
-    scores = []
-    for c, name in zip(classes, names):
-        trained = list(accumulate(counted.get((m, c), 0) for m in months))
-        totals = list(accumulate(sum(counted.get((m, k), 0) for k in classes) for m in months))
-        prior = by_model([math.log(n / total) if n else None for n, total in zip(trained, totals)])
-        weight = by_model([math.log((size[i]["vocabulary"] + size[i][name]) or 1) if i in size else None for i in range(len(months))])
-        scores.append(F.struct(F.round(prior + F.col(name) - F.col("words") * weight, SCORE_PLACES).alias("score"),
-                               F.lit(-c).alias("minus")))
-    best = F.array_max(F.filter(F.array(*scores), lambda s: s["score"].isNotNull()))
-    judged = sums.select("model", F.col("doc.month").alias("tested_month"), (-best["minus"] == F.col("doc.label")).alias("right")) \
-        .groupBy("model", "tested_month").agg(F.count(F.lit(1)).alias("known"), F.count_if("right").alias("correct"))
+    # prior and weight: a row for each class, with a number for each model
+    prior, weight = np.full((2, len(classes), len(months)), -np.inf)
+    totals = list(accumulate(sum(counted.get((m, k), 0) for k in classes) for m in months))
+    for row, (c, name) in enumerate(zip(classes, names)):
+        for i, n in enumerate(accumulate(counted.get((m, c), 0) for m in months)):
+            prior[row, i] = math.log(n / totals[i]) if n else -np.inf
+            weight[row, i] = math.log((size[i]["vocabulary"] + size[i][name]) or 1) if i in size else 0.0
+
+    def judged_block(block: pa.Table, rows: pa.Table) -> pa.Table:
+        b, month = Block(block, rows), numbers(block, "month")
+        upto, found = [b.lists(name) for name in names], []
+        for model in range(len(months) - 1 if len(rows) else 0):
+            known = b.sums(sum(n[:, model] for n in upto) > 0)
+            scores = np.array([prior[row, model] + b.sums(np.log(n[:, model] + 1)) - known * weight[row, model]
+                               for row, n in enumerate(upto)])
+            best = np.array(classes)[np.rint(scores * 10**SCORE_PLACES).argmax(axis=0)]  # ties go to the lowest class
+            tested = (month > model) & (known > 0)
+            found.append([np.bincount(month[x], minlength=len(months)) for x in (tested, tested & (best == b.label))])
+        known, correct = np.array(found, np.int64).reshape(-1, 2, len(months)).transpose(1, 0, 2)
+        model, at = np.nonzero(known)
+        return pa.table({"model": model.astype(np.int32), "at": at.astype(np.int32), "known": known[model, at],
+                         "correct": correct[model, at]})
+
+    position = (F.array_position(calendar, F.col("month")) - 1).cast("int").alias("month")
+    save_blocks(docs.select("label", position, lowered_words().alias("words")), f"{folder}/blocks")
+    judged = DocumentBlocks.load(spark, f"{folder}/blocks").apply(
+        terms.select("term", *[F.col(f"upto.{n}").alias(n) for n in names]), judged_block,
+        "model int, at int, known bigint, correct bigint") \
+        .groupBy("model", "at").agg(F.sum("known").alias("known"), F.sum("correct").alias("correct"))
 
     pairs = spark.createDataFrame([
-        (i, until, tested, sum(counted.get((tested, c), 0) for c in classes))
-        for i, until in enumerate(months) for tested in months[i + 1:]],
-        "model int, trained_until date, tested_month date, documents bigint")
+        (i, at, months[i], months[at], sum(counted.get((months[at], c), 0) for c in classes))
+        for i in range(len(months)) for at in range(i + 1, len(months))],
+        "model int, at int, trained_until date, tested_month date, documents bigint")
     correct = F.coalesce("correct", F.lit(0))
-    return pairs.join(judged, ["model", "tested_month"], "left").select(
+    return pairs.join(judged, ["model", "at"], "left").select(
         "trained_until", "tested_month", "documents", (F.col("documents") - F.coalesce("known", F.lit(0))).alias("unknown"),
         correct.alias("correct"), (correct / F.col("documents")).alias("accuracy"))

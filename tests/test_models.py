@@ -11,7 +11,7 @@ from sentimill.operators import file_search as fs
 from sentimill.operators import knn
 from sentimill.operators import lexicon as lx
 from sentimill.operators import maxent as me
-from sentimill.operators import maxent_blocks, maxent_conjugate
+from sentimill.operators import document_blocks, maxent_blocks, maxent_conjugate
 from sentimill.operators import naive_bayes as nb
 from sentimill.operators.tokens import folded_query_terms, nb_query_terms
 
@@ -187,10 +187,10 @@ def test_maxent_iterative_scaling(spark, tmp_path):
 
 
 def test_maxent_documents_stay_in_their_blocks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(maxent_blocks, "LEAST_WORDS", 5)
+    monkeypatch.setattr(document_blocks, "LEAST_WORDS", 5)
     docs, counts = me.gis_counts(tweets_df(spark), stop_df(spark))
     res = me.train_gis(docs, counts, str(tmp_path / "gis"), max_iter=1)
-    blocks = maxent_blocks.DocumentBlocks.load(spark, f"{res.state_folder}/documents")
+    blocks = document_blocks.DocumentBlocks.load(spark, f"{res.state_folder}/documents")
     assert blocks.documents.count() > 1
     assert [v for _, v in res.trace] == pytest.approx([-7.690286, -5.923268], abs=1e-6)
     probs = {(r["tweet_id"], r["label"]): (r["p_0"], r["p_2"], r["p_4"]) for r in me.document_probabilities(res).collect()}
