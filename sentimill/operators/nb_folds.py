@@ -10,22 +10,20 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import CLASSES, SCORE_PLACES
 from ..session import work_folder
-from .tokens import nb_tokens, text_query_terms, training_documents
+from .document_blocks import Block, DocumentBlocks, numbers, save_blocks
+from .tokens import lowered_words, nb_tokens, training_documents
 
 FOLDS = 5
 LEAST_MARGIN = 1e-6
 
 
-def _by_fold(values: list[float | None], fold: Column) -> Column:
-    """The number that stands for the row's fold."""
-    return F.element_at(F.array(*[F.lit(x).cast("double") for x in values]), fold + 1)
-
-
 def contradicted_labels(tweets: DataFrame, stop_terms: DataFrame, folds: int = FOLDS, classes=CLASSES) -> DataFrame:
     """Training documents whose label the model of the other folds contradicts.
 
@@ -35,16 +33,18 @@ def contradicted_labels(tweets: DataFrame, stop_terms: DataFrame, folds: int = F
     row.  A class that no other fold has is never predicted, and the margin of its
     own documents is null.
     """
-    fold = F.pmod("tweet_id", F.lit(folds)).cast("int")
-    docs = training_documents(tweets, classes).withColumn("fold", fold)
+    spark, folder = tweets.sparkSession, work_folder(tweets.sparkSession, "fold-counts")
+    training_documents(tweets, classes).select(
+        F.monotonically_increasing_id().alias("id"), "*", F.pmod("tweet_id", F.lit(folds)).cast("int").alias("fold")) \
+        .write.parquet(f"{folder}/documents")
+    docs = spark.read.parquet(f"{folder}/documents")
     cells = [(c, f) for c in classes for f in range(folds)]
-    folder = work_folder(docs.sparkSession, "fold-counts")
     nb_tokens(docs, stop_terms, keys=("label", "fold")).groupBy("term").agg(*[
         F.count_if((F.col("label") == c) & (F.col("fold") == f)).alias(f"n_{c}_{f}") for c, f in cells]) \
         .select("term", *[F.array(*[f"n_{c}_{f}" for f in range(folds)]).alias(f"own_{c}") for c in classes]) \
-        .write.parquet(folder)
+        .write.parquet(f"{folder}/terms")
     # n_c: occurrences in the class in all folds but the row's own
-    terms = docs.sparkSession.read.parquet(folder)
+    terms = spark.read.parquet(f"{folder}/terms")
     rest = {c: lambda f, c=c: F.aggregate(f"own_{c}", F.lit(0).cast("bigint"), lambda a, x: a + x)
             - F.element_at(f"own_{c}", f + 1) for c in classes}
 
@@ -57,19 +57,28 @@ def contradicted_labels(tweets: DataFrame, stop_terms: DataFrame, folds: int = F
     trained = {(c, f): sum(counted.get((c, g), 0) for g in range(folds) if g != f) for c, f in cells}
     totals = [sum(trained[c, f] for c in classes) for f in range(folds)]
 
-    asked = docs.withColumn("doc", F.struct("tweet_id", "label", F.xxhash64("text").alias("h"), "fold"))
-    at = F.col("doc.fold")
-    logs = [(F.col("qtf") * F.log((rest[c](at) + 1) / _by_fold(
-        [(sizes[f"v_{f}"] or 0) + (sizes[f"t_{c}_{f}"] or 0) or None for f in range(folds)], at))).alias(f"ll_{c}")
-        for c in classes]
-    scores = text_query_terms(asked, "doc").join(terms, "term").where(known(at)).select("doc", *logs) \
-        .groupBy("doc").agg(*[F.sum(f"ll_{c}").alias(f"ll_{c}") for c in classes])
-    final = {c: F.col(f"ll_{c}") + _by_fold(
-        [math.log(trained[c, f] / totals[f]) if trained[c, f] else None for f in range(folds)], at) for c in classes}
-    best = F.array_max(F.filter(F.array(*[F.struct(
-        F.round(final[c], SCORE_PLACES).alias("rounded"), F.lit(-c).alias("minus"), final[c].alias("score"))
-        for c in classes]), lambda x: x["score"].isNotNull()))
-    own = F.coalesce(*[F.when(F.col("doc.label") == c, final[c]) for c in classes])
-    judged = scores.select("doc", (-best["minus"]).cast("int").alias("predicted"), (best["score"] - own).alias("margin")) \
-        .where("predicted is not null and (margin is null or margin > {})".format(LEAST_MARGIN))
-    return asked.join(judged, "doc").select("tweet_id", "label", "text", "predicted", "margin")
+    # prior and weight: a row for each class, with a number for each fold
+    prior = np.array([[math.log(trained[c, f] / totals[f]) if trained[c, f] else -np.inf for f in range(folds)] for c in classes])
+    weight = np.array([[math.log((sizes[f"v_{f}"] or 0) + (sizes[f"t_{c}_{f}"] or 0) or 1) for f in range(folds)] for c in classes])
+
+    def judged_block(block: pa.Table, rows: pa.Table) -> pa.Table:
+        b, fold, number = Block(block, rows), numbers(block, "fold"), numbers(block, "id")
+        own = [b.lists(f"own_{c}") for c in classes]
+        others, found = [n.sum(axis=1, keepdims=True) - n for n in own], []
+        for f in range(folds if len(rows) else 0):
+            known = b.sums(sum(n[:, f] for n in others) > 0)
+            asked = np.flatnonzero((fold == f) & (known > 0))
+            scores = np.array([prior[row, f] + b.sums(np.log(n[:, f] + 1))[asked] - known[asked] * weight[row, f]
+                               for row, n in enumerate(others)])
+            best = np.rint(scores * 10**SCORE_PLACES).argmax(axis=0)  # ties go to the lowest class
+            at = np.arange(len(asked))
+            margin = scores[best, at] - scores[np.searchsorted(classes, b.label[asked]), at]
+            told = margin > LEAST_MARGIN
+            found.append(pa.table({"id": number[asked][told], "predicted": np.array(classes, np.int32)[best[told]],
+                                   "margin": pa.array(margin[told], mask=np.isinf(margin[told]))}))
+        return pa.concat_tables(found) if found else pa.table({"id": pa.array([], pa.int64()), "predicted": pa.array([], pa.int32()),
+                                                              "margin": pa.array([], pa.float64())})
+
+    save_blocks(docs.where("fold is not null").select("id", "label", "fold", lowered_words().alias("words")), f"{folder}/blocks")
+    judged = DocumentBlocks.load(spark, f"{folder}/blocks").apply(terms, judged_block, "id bigint, predicted int, margin double")
+    return docs.join(judged, "id").select("tweet_id", "label", "text", "predicted", "margin")
