@@ -26,6 +26,7 @@ class NaiveBayesModel:
     likelihoods: DataFrame  # term, label, n, prob
     class_stats: DataFrame  # label, n_docs, n_tokens, total_docs, vocab_size, prior
     options: dict
+    documents: DataFrame | None = None  # those it was just trained on: tweet_id, label, text
 
     def save(self, folder: str, extra: dict[str, DataFrame] | None = None) -> None:
         tables = {"likelihoods": self.likelihoods, "class_stats": self.class_stats}
@@ -120,11 +121,16 @@ def train(tweets: DataFrame, stop_terms: DataFrame, lowercase: bool = True,
     Documents are distinct (tweet_id, label, text) rows of the given classes;
     tokens are cleaned, split at spaces and stop words removed ignoring case.
     ``lowercase=False`` keeps the case of surviving tokens ('Good' and 'good'
-    are then separate terms).
+    are then separate terms).  The documents are written first, so the archive
+    is searched for repeats once.
     """
-    docs = training_documents(tweets, classes)
+    folder = work_folder(tweets.sparkSession, "training-documents")
+    training_documents(tweets, classes).write.parquet(folder)
+    docs = tweets.sparkSession.read.parquet(folder)
     tokens = nb_tokens(docs, stop_terms, lowercase=lowercase)
-    return train_from_tokens(docs, tokens, classes, alpha, {"lowercase": lowercase})
+    model = train_from_tokens(docs, tokens, classes, alpha, {"lowercase": lowercase})
+    model.documents = docs
+    return model
 
 
 def match_likelihoods(model: NaiveBayesModel, qterms: DataFrame, key: str = "request_id") -> DataFrame:

@@ -34,8 +34,7 @@ def train_and_save(spark: SparkSession, tweets_path: str, stop_path: str,
     incremental updates) to ``model_folder``."""
     tweets, stop = spark.read.parquet(tweets_path), spark.read.parquet(stop_path)
     model = nb.train(tweets, stop)
-    keys = document_keys(training_documents(tweets))
-    model.save(model_folder, extra={DOC_KEY_TABLE: keys})
+    model.save(model_folder, extra={DOC_KEY_TABLE: document_keys(model.documents)})
     return nb.NaiveBayesModel.load(spark, model_folder)
 
 
@@ -67,8 +66,10 @@ def update_saved(spark: SparkSession, model_folder: str, new_docs: DataFrame,
     old = nb.NaiveBayesModel.load(spark, model_folder)
     opts = read_options(spark, model_folder)
     old_keys = load_table(spark, model_folder, DOC_KEY_TABLE)
-    fresh = new_docs.withColumn("text_sha256", F.sha2("text", 256)) \
-        .join(old_keys, ["tweet_id", "label", "text_sha256"], "left_anti").drop("text_sha256")
+    # Written once: words, documents and keys are all taken from them.
+    fresh = written(new_docs.withColumn("text_sha256", F.sha2("text", 256))
+                    .join(old_keys, ["tweet_id", "label", "text_sha256"], "left_anti").drop("text_sha256"),
+                    scratch(spark, "new-documents"))
     tokens = nb_tokens(fresh, stop_terms, lowercase=opts.get("lowercase", True))
     add = nb.word_counts(tokens)
     merged = (old.likelihoods.select("term", "label", "n").unionByName(add)
