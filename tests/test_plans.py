@@ -9,7 +9,8 @@ import io
 
 import pytest
 
-from sentimill.plans import archive, file_search, knn, lexicon, naive_bayes
+from sentimill.operators import naive_bayes as nb
+from sentimill.plans import archive, file_search, knn, lexicon, naive_bayes, reports
 
 
 def plan_text(df) -> str:
@@ -61,3 +62,15 @@ def test_ranked_hits_are_sent_once(spark):
     ranked = rank_all_hits(scores, "request_id", ["file_name"])
     assert "hashpartitioning" not in plan_text(ranked)
     assert sorted(r["rank"] for r in ranked.where("request_id = 0").collect()) == list(range(1, 335))
+
+
+def test_archive_is_searched_for_repeats_once(spark):
+    # Made-up tweets, one of them a copy.
+    tweets = spark.createDataFrame([(1, 0, "rain"), (1, 0, "rain"), (2, 4, None)], "tweet_id bigint, label int, text string")
+    docs = nb.train(tweets, spark.createDataFrame([("the",)], "term string")).documents
+    assert "Exchange" not in plan_text(docs)
+    assert {tuple(r) for r in docs.collect()} == {(1, 0, "rain"), (2, 4, "")}
+
+
+def test_retrain_impact_finds_first_arrivals_once(spark, sf001):
+    assert "incoming_tweets.parquet" not in plan_text(reports.nb_retrain_impact(spark, sf001))
